@@ -1,0 +1,37 @@
+"""Lookup joins whose broadcast side is checked before it is broadcast.
+
+A side is broadcast only when its row count (measured or known from a fit)
+is under a limit; otherwise the join is a shuffle join, where adaptive
+execution splits skewed partitions. The limit is the session setting
+``spark.rankforge.broadcastMaxRows`` (default 2,000,000 rows).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "spark.rankforge.broadcastMaxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+# approx_count_distinct has a 5% relative error; size checks add this margin.
+APPROX_MARGIN = 1.2
+
+
+def broadcast_row_limit(df: DataFrame) -> int:
+    try:
+        return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    except Exception:
+        return DEFAULT_BROADCAST_ROWS
+
+
+def distinct_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Approximate distinct counts of several columns in one narrow pass, with a safety margin."""
+    row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).first()
+    return {c: int((row[c] or 0) * APPROX_MARGIN) + 1 for c in columns}
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str, small_rows: int) -> DataFrame:
+    """Join ``big`` to ``small``; broadcast ``small`` only when ``small_rows`` is under the limit."""
+    if small_rows <= broadcast_row_limit(big):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small.hint("shuffle_merge"), on, how)
