@@ -17,6 +17,21 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Settings fixed when the session starts. Skipping the Python call site of
+# every Column call matters for the boosting loop, whose plan building is
+# otherwise dominated by those round trips.
+STATIC_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(builder: SparkSession.Builder | None = None) -> SparkSession.Builder:
+    """A session builder carrying the static and runtime settings the jobs rely on."""
+    b = builder or SparkSession.builder
+    for key, value in {**STATIC_CONF, **RECOMMENDED_CONF}.items():
+        b = b.config(key, value)
+    return b
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime options the jobs rely on (idempotent)."""
@@ -62,3 +77,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle width used when a job has to pick one itself."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, name: str) -> tuple:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage with one job (a reliable checkpoint would compute
+    its input twice) and later scans prune columns. Returns the new
+    DataFrame and the folder, which the caller may ``release`` when done.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``materialize`` created in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
