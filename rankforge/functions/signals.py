@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+def _c(c):
+    """A column from a column or a column name."""
+    return F.col(c) if isinstance(c, str) else c
+
+
 CTR_EPS = 1e-6
 
 # Examination propensity of display positions 1 to 10 (probability that a
@@ -23,8 +28,9 @@ W_CONVERSION = 0.10
 W_BOOKMARK = 0.05
 
 
-def ctr_logodds(ctr: Column = F.col("ctr")) -> Column:
+def ctr_logodds(ctr: Column | str = "ctr") -> Column:
     """ln((ctr + eps) / (1 - ctr + eps)); null for a non-positive ratio."""
+    ctr = _c(ctr)
     ratio = F.try_divide(ctr + F.lit(CTR_EPS), F.lit(1.0) - ctr + F.lit(CTR_EPS))
     return F.when(ratio > 0, F.log(ratio))
 
@@ -40,16 +46,19 @@ def dwell_norm(dwell: Column, query_max_dwell: Column) -> Column:
     return dwell / divisor
 
 
-def position_propensity(avg_position: Column = F.col("avg_position")) -> Column:
+def position_propensity(avg_position: Column | str = "avg_position") -> Column:
     """Propensity of the position rounded half to even and clamped to 1..10."""
+    avg_position = _c(avg_position)
     rounded = F.bround(avg_position, 0)
     clamped = F.when(rounded < 1, 1.0).when(rounded > 10, 10.0).otherwise(rounded)
     table = F.array(*[F.lit(p) for p in POSITION_PROPENSITY])
     return F.when(avg_position.isNotNull(), F.element_at(table, clamped.cast("int")))
 
 
-def ctr_position_adj(ctr: Column = F.col("ctr"), avg_position: Column = F.col("avg_position")) -> Column:
+def ctr_position_adj(ctr: Column | str = "ctr", avg_position: Column | str = "avg_position") -> Column:
     """Position-corrected click-through rate, capped at 1."""
+    ctr = _c(ctr)
+    avg_position = _c(avg_position)
     x = ctr / position_propensity(avg_position)
     return F.when(x > 1.0, F.lit(1.0)).otherwise(x)
 

@@ -16,6 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+def _c(c):
+    """A column from a column or a column name."""
+    return F.col(c) if isinstance(c, str) else c
+
+
 from rankforge.schema import PAIR_DOUBLES, PAIR_NAMES
 from rankforge.session import scratch_path
 
@@ -29,8 +34,9 @@ def nan_to_null(df: DataFrame, columns: list[str] = PAIR_DOUBLES) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in columns})
 
 
-def valid_grade(col: Column = F.col("relevance")) -> Column:
+def valid_grade(col: Column | str = "relevance") -> Column:
     """True when the grade is present and on the 0-4 scale."""
+    col = _c(col)
     return col.isNotNull() & col.between(MIN_GRADE, MAX_GRADE)
 
 

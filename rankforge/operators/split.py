@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def _c(c):
+    """A column from a column or a column name."""
+    return F.col(c) if isinstance(c, str) else c
+
+
 SEED = 42
 VAL_FRAC = 0.10
 TEST_FRAC = 0.10
@@ -20,9 +25,10 @@ def split_unit(query_id: Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").cast("double") / F.lit(float(2 ** 32))
 
 
-def split_of(query_id: Column = F.col("query_id"), seed: int = SEED,
+def split_of(query_id: Column | str = "query_id", seed: int = SEED,
              val_frac: float = VAL_FRAC, test_frac: float = TEST_FRAC) -> Column:
     """'test' below test_frac, 'validation' below the sum of both, else 'train'."""
+    query_id = _c(query_id)
     u = split_unit(query_id, seed)
     return (
         F.when(u < test_frac, F.lit("test"))

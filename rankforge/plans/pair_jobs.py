@@ -129,3 +129,72 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "pairs")
     write_pair_files(clean(spark, folder), out)
     return write_manifest(spark, out)
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered as views
+# under their names. CLEAN_PAIRS_CTE defines ``clean`` for the others.
+_DOUBLES = ["ctr", "dwell_time_sec", "skip_rate", "conversion_rate", "avg_position", "bookmark_rate"]
+_RAW_SELECT = ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in _DOUBLES else c for c in PAIR_NAMES
+)
+PAIR_COLUMNS_SQL = ", ".join(PAIR_NAMES)
+# Full Unicode lowercasing maps U+0130 to 'i' plus U+0307; DuckDB's lower() maps it
+# to a plain 'i', so the reference SQL spells that one mapping out.
+def lower_full_sql(expr: str) -> str:
+    return f"lower(replace(coalesce({expr}, ''), '\u0130', 'i\u0307'))"
+
+
+CLEAN_PAIRS_CTE = f"""
+nan_free AS (SELECT {_RAW_SELECT} FROM judged_pairs),
+distinct_rows AS (SELECT DISTINCT * FROM nan_free),
+tagged AS (
+  SELECT *,
+         CASE WHEN relevance IS NULL OR relevance NOT BETWEEN 0 AND 4 THEN 'bad_grade'
+              WHEN sum(CASE WHEN relevance BETWEEN 0 AND 4 THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY query_id, doc_id) >= 2 THEN 'conflict'
+              ELSE 'clean' END AS outcome
+  FROM distinct_rows),
+clean AS (SELECT {PAIR_COLUMNS_SQL} FROM tagged WHERE outcome = 'clean'),
+tok AS (
+  SELECT query_id, doc_id, query, relevance,
+         regexp_extract_all({lower_full_sql("query")}, '[a-z0-9]+') AS qt,
+         regexp_extract_all({lower_full_sql("doc_title")}, '[a-z0-9]+') AS tt,
+         regexp_extract_all({lower_full_sql("doc_body")}, '[a-z0-9]+') AS bt
+  FROM clean)"""
+
+SPLIT_SQL_EXPR = (
+    "CASE WHEN CAST(('0x' || substr(md5('42:' || query_id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.1 THEN 'test' "
+    "WHEN CAST(('0x' || substr(md5('42:' || query_id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.2 THEN 'validation' "
+    "ELSE 'train' END"
+)
+
+CLEAN_PAIRS_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT * FROM clean"
+QUARANTINE_PAIRS_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT {PAIR_COLUMNS_SQL}, outcome AS reason FROM tagged WHERE outcome <> 'clean'"
+)
+QUERY_SPLIT_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, {SPLIT_SQL_EXPR} AS split FROM clean"
+SPLIT_PROFILE_SQL = f"""WITH {CLEAN_PAIRS_CTE}, s AS (SELECT *, {SPLIT_SQL_EXPR} AS split FROM clean)
+SELECT split, count(*)::BIGINT AS n_pairs, count(DISTINCT query_id)::BIGINT AS n_queries,
+  {", ".join(f"count(*) FILTER (WHERE relevance = {g})::BIGINT AS n_grade{g}" for g in GRADES)}
+FROM s GROUP BY split"""
+DATASET_PROFILE_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT count(*)::BIGINT AS n_pairs, count(DISTINCT query_id)::BIGINT AS n_queries "
+    "FROM clean"
+)
+LABEL_DISTRIBUTION_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT relevance, count(*)::BIGINT AS n_pairs FROM clean GROUP BY relevance"
+)
+GROUP_SIZES_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, count(relevance)::BIGINT AS n_docs FROM clean GROUP BY query_id"
+)
+FULL_TEXT_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, "
+    "coalesce(doc_title, '') || ' ' || coalesce(doc_body, '') AS full_text FROM clean"
+)
+TOKENIZE_FIELDS_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, qt AS query_tokens, tt AS title_tokens, "
+    "bt AS body_tokens, list_concat(tt, bt) AS full_tokens FROM tok"
+)
+QUERY_BIGRAMS_SQL = f"""WITH {CLEAN_PAIRS_CTE},
+q AS (SELECT DISTINCT query, regexp_extract_all({lower_full_sql("query")}, '[a-z0-9]+') AS t FROM clean)
+SELECT query, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]) AS bigrams FROM q"""
