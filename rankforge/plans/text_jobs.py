@@ -11,6 +11,7 @@ from rankforge.operators.features import KEY, text_match_features
 from rankforge.operators.lookup import lookup_join
 from rankforge.operators.ranking import rank_within_groups
 from rankforge.plans.common import all_pairs_model, clean, split_pairs, train_model
+from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE, SPLIT_SQL_EXPR
 from rankforge.session import scratch_path
 
 SCORE_DIGITS = 9
@@ -171,3 +172,142 @@ def text_features(spark: SparkSession, folder: str) -> DataFrame:
     return _text(spark, folder, True).select(
         *KEY, "tfidf_cosine", "exact_match_frac", "query_coverage", "idf_weighted_overlap",
         "title_exact_match")
+
+
+# Reference SQL (DuckDB). ``tok`` (from CLEAN_PAIRS_CTE) holds each clean
+# pair's query, title and body tokens; ``fit_rows`` are the rows statistics
+# are fitted on.
+
+
+def _fit_cte(fit_filter: str) -> str:
+    return f"""
+fit_rows AS (SELECT * FROM tok WHERE {fit_filter}),
+stats AS (
+  SELECT count(*) AS n,
+         coalesce(avg(len(tt)), 1e0) AS avg_t, coalesce(avg(len(bt)), 1e0) AS avg_b,
+         coalesce(avg(len(tt) + len(bt)), 1e0) AS avg_f
+  FROM fit_rows),
+fit_terms AS (
+  SELECT query_id, doc_id, term, max(in_t) AS in_t, max(in_b) AS in_b FROM (
+    SELECT query_id, doc_id, unnest(tt) AS term, 1 AS in_t, 0 AS in_b FROM fit_rows
+    UNION ALL SELECT query_id, doc_id, unnest(bt) AS term, 0 AS in_t, 1 AS in_b FROM fit_rows)
+  GROUP BY query_id, doc_id, term),
+vocab AS (
+  SELECT term, sum(in_t)::BIGINT AS df_title, sum(in_b)::BIGINT AS df_body, count(*)::BIGINT AS df_full
+  FROM fit_terms GROUP BY term),
+idf AS (
+  SELECT term, df_title, df_body, df_full,
+    CASE WHEN df_title > 0 THEN ln((n - df_title + 0.5e0) / (df_title + 0.5e0) + 1e0) ELSE 0e0 END AS idf_title,
+    CASE WHEN df_body > 0 THEN ln((n - df_body + 0.5e0) / (df_body + 0.5e0) + 1e0) ELSE 0e0 END AS idf_body,
+    CASE WHEN df_full > 0 THEN ln((n - df_full + 0.5e0) / (df_full + 0.5e0) + 1e0) ELSE 0e0 END AS idf_full,
+    ln((n + 1e0) / (df_full + 1e0)) + 1e0 AS tfidf_idf
+  FROM vocab, stats)"""
+
+
+def _score_cte(score_filter: str) -> str:
+    """Per scored row: BM25 x3 and the text-match features against the fitted ``idf``."""
+    return f"""
+rows AS (SELECT * FROM tok WHERE {score_filter}),
+q_terms AS (
+  SELECT query_id, doc_id, term, count(*) AS qc FROM (
+    SELECT query_id, doc_id, unnest(qt) AS term FROM rows) GROUP BY query_id, doc_id, term),
+d_terms AS (
+  SELECT query_id, doc_id, term, count(*) FILTER (WHERE f = 't') AS tf_t,
+         count(*) FILTER (WHERE f = 'b') AS tf_b FROM (
+    SELECT query_id, doc_id, 't' AS f, unnest(tt) AS term FROM rows
+    UNION ALL SELECT query_id, doc_id, 'b' AS f, unnest(bt) AS term FROM rows)
+  GROUP BY query_id, doc_id, term),
+lens AS (
+  SELECT query_id, doc_id, len(qt) AS ql, len(tt) AS dlt, len(bt) AS dlb,
+         array_to_string(list_concat(tt, bt), ' ') AS joined,
+         list_transform(range(1, len(qt)), lambda i: qt[i] || ' ' || qt[i + 1]) AS grams
+  FROM rows),
+per_term AS (
+  SELECT q.query_id, q.doc_id, q.term, q.qc,
+         coalesce(d.tf_t, 0) AS tf_t, coalesce(d.tf_b, 0) AS tf_b,
+         coalesce(i.idf_title, 0e0) AS idf_title, coalesce(i.idf_body, 0e0) AS idf_body,
+         coalesce(i.idf_full, 0e0) AS idf_full, coalesce(i.tfidf_idf, 1e0) AS tidf,
+         l.ql, l.dlt, l.dlb
+  FROM q_terms q
+  JOIN lens l USING (query_id, doc_id)
+  LEFT JOIN d_terms d USING (query_id, doc_id, term)
+  LEFT JOIN idf i USING (term)),
+q_side AS (
+  SELECT query_id, doc_id,
+    sum(CASE WHEN (SELECT avg_t FROM stats) = 0 THEN 0e0 ELSE idf_title * (tf_t * 2.5e0)
+        / (tf_t + 1.5e0 * (0.25e0 + 0.75e0 * dlt / (SELECT avg_t FROM stats)) + 1e-9) END) AS bm25_title,
+    sum(CASE WHEN (SELECT avg_b FROM stats) = 0 THEN 0e0 ELSE idf_body * (tf_b * 2.5e0)
+        / (tf_b + 1.5e0 * (0.25e0 + 0.75e0 * dlb / (SELECT avg_b FROM stats)) + 1e-9) END) AS bm25_body,
+    sum(CASE WHEN (SELECT avg_f FROM stats) = 0 THEN 0e0 ELSE idf_full * ((tf_t + tf_b) * 2.5e0)
+        / ((tf_t + tf_b) + 1.5e0 * (0.25e0 + 0.75e0 * (dlt + dlb) / (SELECT avg_f FROM stats)) + 1e-9) END)
+      AS bm25_full,
+    count(*) AS n_q,
+    count(*) FILTER (WHERE tf_t + tf_b > 0) AS common,
+    count(*) FILTER (WHERE tf_t > 0) AS common_title,
+    coalesce(sum(tidf) FILTER (WHERE tf_t + tf_b > 0), 0e0) AS overlap,
+    coalesce(sum((qc / greatest(ql, 1)::DOUBLE * tidf) * ((tf_t + tf_b) / greatest(dlt + dlb, 1)::DOUBLE * tidf))
+             FILTER (WHERE tf_t + tf_b > 0), 0e0) AS dot,
+    sqrt(sum(pow(qc / greatest(ql, 1)::DOUBLE * tidf, 2))) AS qnorm
+  FROM per_term GROUP BY query_id, doc_id),
+d_norm AS (
+  SELECT d.query_id, d.doc_id,
+    sqrt(sum(pow((d.tf_t + d.tf_b) / greatest(l.dlt + l.dlb, 1)::DOUBLE * coalesce(i.tfidf_idf, 1e0), 2))) AS dnorm
+  FROM d_terms d JOIN lens l USING (query_id, doc_id) LEFT JOIN idf i USING (term)
+  GROUP BY d.query_id, d.doc_id),
+feats AS (
+  SELECT l.query_id, l.doc_id,
+    coalesce(s.bm25_title, 0e0) AS bm25_title, coalesce(s.bm25_body, 0e0) AS bm25_body,
+    coalesce(s.bm25_full, 0e0) AS bm25_full,
+    CASE WHEN coalesce(s.common, 0) > 0 THEN s.dot / (s.qnorm * n.dnorm + 1e-9) ELSE 0e0 END AS tfidf_cosine,
+    CASE WHEN coalesce(s.n_q, 0) > 0 THEN s.common / s.n_q ELSE 0e0 END AS exact_match_frac,
+    CASE WHEN len(l.grams) > 0
+         THEN len(list_filter(l.grams, lambda g: contains(l.joined, g))) / len(l.grams)
+         WHEN coalesce(s.n_q, 0) > 0 THEN s.common / s.n_q ELSE 0e0 END AS query_coverage,
+    coalesce(s.overlap, 0e0) AS idf_weighted_overlap,
+    CASE WHEN coalesce(s.n_q, 0) > 0 THEN s.common_title / s.n_q ELSE 0e0 END AS title_exact_match
+  FROM lens l LEFT JOIN q_side s USING (query_id, doc_id) LEFT JOIN d_norm n USING (query_id, doc_id))"""
+
+
+_ALL = "true"
+_TRAIN = f"{SPLIT_SQL_EXPR} = 'train'"
+_TEST = f"{SPLIT_SQL_EXPR} = 'test'"
+_WITH_ALL = f"WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_ALL)}"
+
+CORPUS_STATS_SQL = f"""{_WITH_ALL}
+SELECT 'title' AS field, n::BIGINT AS n_rows, avg_t AS avgdl FROM stats
+UNION ALL SELECT 'body', n::BIGINT, avg_b FROM stats
+UNION ALL SELECT 'full', n::BIGINT, avg_f FROM stats"""
+BM25_IDF_SQL = f"{_WITH_ALL} SELECT term, df_full AS df, idf_full AS idf FROM idf WHERE df_full > 0"
+BM25_FIELD_STATS_SQL = (
+    f"{_WITH_ALL} SELECT term, df_title, df_body, df_full, idf_title, idf_body, idf_full FROM idf"
+)
+TFIDF_IDF_SQL = f"{_WITH_ALL} SELECT term, df_full AS df, tfidf_idf AS idf FROM idf WHERE df_full > 0"
+FEATURE_FIT_SQL = f"WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)} SELECT * FROM idf"
+FEATURE_MODEL_IO_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}
+SELECT term, df_title, df_body, df_full, n::BIGINT AS n_rows, avg_t AS avgdl_title, avg_b AS avgdl_body,
+       avg_f AS avgdl_full FROM idf, stats"""
+_FEATS_ALL = f"{_WITH_ALL}, {_score_cte(_ALL)}"
+BM25_SCORE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_full AS bm25_score FROM feats"
+BM25_FEATURES_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_title, bm25_body, bm25_full FROM feats"
+BM25_RANK_SQL = f"""{_FEATS_ALL}
+SELECT f.query_id, f.doc_id, round(f.bm25_full, 9) AS bm25_score, c.relevance,
+       row_number() OVER (PARTITION BY f.query_id ORDER BY round(f.bm25_full, 9) DESC, f.doc_id)::INT AS rank
+FROM feats f JOIN clean c USING (query_id, doc_id)"""
+BM25_BASELINE_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}, {_score_cte(_TEST)}
+SELECT query_id, doc_id, bm25_full AS bm25_score FROM feats"""
+TFIDF_COSINE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, tfidf_cosine FROM feats"
+EXACT_MATCH_FRAC_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, exact_match_frac FROM feats"
+QUERY_COVERAGE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, query_coverage FROM feats"
+IDF_WEIGHTED_OVERLAP_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, idf_weighted_overlap FROM feats"
+TITLE_EXACT_MATCH_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, title_exact_match FROM feats"
+TEXT_FEATURES_SQL = f"""{_FEATS_ALL}
+SELECT query_id, doc_id, tfidf_cosine, exact_match_frac, query_coverage, idf_weighted_overlap, title_exact_match
+FROM feats"""
+TFIDF_VECTORS_SQL = f"""{_FEATS_ALL}
+SELECT q.query_id, q.doc_id, 'query' AS side, q.term,
+       q.qc / greatest(l.ql, 1)::DOUBLE * coalesce(i.tfidf_idf, 1e0) AS weight
+FROM q_terms q JOIN lens l USING (query_id, doc_id) LEFT JOIN idf i USING (term)
+UNION ALL
+SELECT d.query_id, d.doc_id, 'doc' AS side, d.term,
+       (d.tf_t + d.tf_b) / greatest(l.dlt + l.dlb, 1)::DOUBLE * coalesce(i.tfidf_idf, 1e0) AS weight
+FROM d_terms d JOIN lens l USING (query_id, doc_id) LEFT JOIN idf i USING (term)"""
