@@ -17,6 +17,7 @@ from rankforge.operators.metrics import (
 )
 from rankforge.operators.ranking import rank_within_groups
 from rankforge.plans.common import clean, split_pairs, train_model
+from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE
 from rankforge.schema import ALL_FEATURES
 from rankforge.sources.tables import read_table
 
@@ -150,3 +151,77 @@ def full_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     )
     both = bm25.unionByName(ltr.select("model", *KEY, "relevance", "score"))
     return with_lift(evaluate_scores(both, "model", None, K), "BM25 Baseline")
+
+
+# Reference SQL (DuckDB) for the run-evaluation jobs, over tables registered
+# as views under their names; ``clean`` comes from the clean-pairs SQL.
+RANKED_LABELS_CTE = f"""{CLEAN_PAIRS_CTE},
+scored AS (
+  SELECT run, query_id, doc_id, max(score) AS score FROM ranker_runs
+  WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY run, query_id, doc_id),
+ranked AS (
+  SELECT s.run, s.query_id, s.doc_id, s.score, c.relevance,
+         CAST(row_number() OVER (PARTITION BY s.run, s.query_id ORDER BY s.score DESC, s.doc_id) AS INTEGER) AS rank
+  FROM scored s JOIN clean c ON s.query_id = c.query_id AND s.doc_id = c.doc_id),
+ideal_order AS (
+  SELECT run, query_id, relevance,
+         row_number() OVER (PARTITION BY run, query_id ORDER BY relevance DESC) AS irank
+  FROM ranked),
+lists AS (
+  SELECT run, query_id, count(*) AS n_docs, count(*) FILTER (WHERE relevance >= 1) AS n_hits,
+         coalesce(sum(CASE WHEN rank <= {K} THEN (pow(2, relevance) - 1) / log2(rank + 1) END), 0)::DOUBLE AS dcg,
+         min(rank) FILTER (WHERE relevance >= 1) AS first_hit,
+         count(*) FILTER (WHERE relevance >= 1 AND rank <= {K}) AS hits_k
+  FROM ranked GROUP BY run, query_id),
+ideal AS (
+  SELECT run, query_id,
+         coalesce(sum(CASE WHEN irank <= {K} THEN (pow(2, relevance) - 1) / log2(irank + 1) END), 0) AS idcg
+  FROM ideal_order GROUP BY run, query_id),
+prec AS (
+  SELECT run, query_id, relevance, rank,
+         count(*) FILTER (WHERE relevance >= 1) OVER (
+           PARTITION BY run, query_id ORDER BY rank ROWS UNBOUNDED PRECEDING) / rank AS p
+  FROM ranked WHERE rank <= {K}),
+ap AS (SELECT run, query_id, sum(p) AS ap_sum FROM prec WHERE relevance >= 1 GROUP BY run, query_id),
+pq AS (
+  SELECT l.run, l.query_id, l.n_docs, l.n_hits, l.dcg,
+         CASE WHEN i.idcg > 0 THEN l.dcg / i.idcg ELSE 0 END::DOUBLE AS ndcg,
+         CASE WHEN l.n_hits > 0 THEN coalesce(a.ap_sum, 0) / least(l.n_hits, {K}) ELSE 0 END::DOUBLE AS ap,
+         CASE WHEN l.first_hit IS NULL THEN 0 ELSE 1 / l.first_hit END::DOUBLE AS rr,
+         (l.hits_k / {K})::DOUBLE AS precision,
+         CASE WHEN l.n_hits > 0 THEN l.hits_k / l.n_hits ELSE 0 END::DOUBLE AS recall
+  FROM lists l JOIN ideal i USING (run, query_id) LEFT JOIN ap a USING (run, query_id)),
+summary AS (
+  SELECT run AS model, {K}::INTEGER AS k, avg(ndcg) AS ndcg, stddev_pop(ndcg) AS ndcg_std, avg(ap) AS mean_ap,
+         avg(rr) AS mrr, avg(precision) AS precision, avg(recall) AS recall, count(*) AS n_queries
+  FROM pq GROUP BY run)"""
+
+RANKED_LABELS_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, doc_id, score, relevance, rank FROM ranked"
+PER_QUERY_METRICS_SQL = (
+    f"WITH {RANKED_LABELS_CTE} "
+    "SELECT run, query_id, n_docs, n_hits, dcg, ndcg, ap, rr, precision, recall FROM pq"
+)
+DCG_AT_K_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, dcg FROM pq"
+NDCG_AT_K_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, ndcg FROM pq"
+AVERAGE_PRECISION_AT_K_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, ap FROM pq"
+RECIPROCAL_RANK_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, rr FROM pq"
+PRECISION_AT_K_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, precision FROM pq"
+RECALL_AT_K_SQL = f"WITH {RANKED_LABELS_CTE} SELECT run, query_id, recall FROM pq"
+METRIC_SUMMARY_SQL = f"WITH {RANKED_LABELS_CTE} SELECT * FROM summary"
+NDCG_AT_CUTOFFS_SQL = f"""WITH {RANKED_LABELS_CTE},
+cut AS (SELECT * FROM (VALUES {", ".join(f"({c})" for c in CUTOFFS)}) t(k)),
+dk AS (
+  SELECT r.run, r.query_id, c.k,
+         coalesce(sum(CASE WHEN r.rank <= c.k THEN (pow(2, r.relevance) - 1) / log2(r.rank + 1) END), 0) AS dcg
+  FROM ranked r CROSS JOIN cut c GROUP BY r.run, r.query_id, c.k),
+ik AS (
+  SELECT o.run, o.query_id, c.k,
+         coalesce(sum(CASE WHEN o.irank <= c.k THEN (pow(2, o.relevance) - 1) / log2(o.irank + 1) END), 0) AS idcg
+  FROM ideal_order o CROSS JOIN cut c GROUP BY o.run, o.query_id, c.k)
+SELECT run, k::INTEGER AS k, avg(CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0 END)::DOUBLE AS ndcg
+FROM dk JOIN ik USING (run, query_id, k) GROUP BY run, k"""
+RANKER_LIFT_SQL = f"""WITH {RANKED_LABELS_CTE},
+base AS (SELECT ndcg AS b FROM summary WHERE model = '{BASELINE_RUN}')
+SELECT s.*, CASE WHEN s.model = '{BASELINE_RUN}' THEN NULL ELSE (s.ndcg - base.b) / (base.b + 1e-9) * 100 END
+       AS ndcg_lift_pct
+FROM summary s LEFT JOIN base ON TRUE"""

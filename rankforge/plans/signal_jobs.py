@@ -9,6 +9,7 @@ from rankforge.functions import quality as Q
 from rankforge.functions import signals as S
 from rankforge.operators.features import KEY, user_signal_features as signal_table
 from rankforge.plans.common import clean
+from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +76,59 @@ def bullet_density(spark: SparkSession, folder: str) -> DataFrame:
 def skill_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of pipe-separated skills (empty parts count; empty gives 1)."""
     return _pairs(spark, folder).select(*KEY, Q.skill_count(F.col("doc_skills")).alias("skill_count"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered as views
+# under their names; ``clean`` comes from the clean-pairs reference SQL.
+
+# The 29 word-separating characters, as a DuckDB (RE2) character class.
+_WORDS_SQL = (
+    "len(regexp_extract_all(coalesce(doc_body, ''), "
+    "'[^\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'))"
+)
+_PROPENSITY_SQL = (
+    "CASE WHEN avg_position IS NULL THEN NULL ELSE ("
+    "[1.00, 0.68, 0.48, 0.35, 0.27, 0.21, 0.17, 0.14, 0.12, 0.10]::DOUBLE[])"
+    "[CAST(least(greatest(round_even(avg_position, 0), 1), 10) AS INTEGER)] END"
+)
+_SIGNALS_CTE = f"""{CLEAN_PAIRS_CTE},
+mx AS (SELECT query_id, max(dwell_time_sec) AS mx FROM clean GROUP BY query_id),
+base AS (
+  SELECT c.*, (ctr + 1e-6) / (1 - ctr + 1e-6) AS odds, {_PROPENSITY_SQL} AS propensity,
+         dwell_time_sec / CASE WHEN mx.mx > 1 THEN mx.mx ELSE 1 END AS dwell_norm
+  FROM clean c LEFT JOIN mx USING (query_id)),
+sig AS (
+  SELECT *, CASE WHEN odds > 0 THEN ln(odds) END AS ctr_logodds,
+         ln(1 + dwell_time_sec) AS log_dwell, ln(1 + clicks) AS log_clicks,
+         ln(1 + impressions) AS log_impressions,
+         CASE WHEN ctr / propensity > 1 THEN 1.0 ELSE ctr / propensity END AS ctr_position_adj
+  FROM base),
+eng AS (
+  SELECT *, 0.35 * ctr_position_adj + 0.30 * dwell_norm + 0.20 * (1 - skip_rate)
+            + 0.10 * conversion_rate + 0.05 * bookmark_rate AS engagement_score
+  FROM sig)"""
+
+CTR_LOGODDS_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, ctr_logodds FROM eng"
+LOG_SIGNALS_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, log_dwell, log_clicks, log_impressions FROM eng"
+DWELL_NORM_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, dwell_norm FROM eng"
+POSITION_PROPENSITY_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, propensity FROM eng"
+CTR_POSITION_ADJ_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, ctr_position_adj FROM eng"
+ENGAGEMENT_SCORE_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, engagement_score FROM eng"
+USER_SIGNAL_FEATURES_SQL = f"""WITH {_SIGNALS_CTE}
+SELECT query_id, doc_id, ctr, ctr_logodds, dwell_time_sec, log_dwell, dwell_norm, skip_rate, conversion_rate,
+       bookmark_rate, ctr_position_adj, engagement_score, log_clicks, log_impressions, avg_position
+FROM eng"""
+LOG_DOC_LEN_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, ln(1 + {_WORDS_SQL}) AS log_doc_len FROM clean"
+YEARS_EXP_NORM_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, "
+    "CASE WHEN years_exp / 15.0 < 0 THEN 0.0 WHEN years_exp / 15.0 > 1 THEN 1.0 ELSE years_exp / 15.0 END "
+    "AS years_exp_norm FROM clean"
+)
+BULLET_DENSITY_SQL = f"""WITH {CLEAN_PAIRS_CTE},
+d AS (SELECT query_id, doc_id, num_bullets / greatest({_WORDS_SQL}, 1) * 100.0 AS x FROM clean)
+SELECT query_id, doc_id, CASE WHEN x < 0 THEN 0.0 WHEN x > 10 THEN 10.0 ELSE x END AS bullet_density FROM d"""
+SKILL_COUNT_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, "
+    "CAST(len(string_split(coalesce(doc_skills, ''), '|')) AS INTEGER) AS skill_count FROM clean"
+)
