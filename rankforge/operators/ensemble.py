@@ -8,9 +8,7 @@ A model's score is the sum of its trees' leaf values.
 Scoring compiles each tree into nested ``CASE WHEN`` expressions, so it
 runs inside whole-stage code generation with no Python worker. The node
 table is bounded by the model size (not by the data), which is what makes
-collecting it to the driver and shipping it inside the plan safe. Very
-large ensembles are scored in slices of trees to keep generated methods
-small.
+collecting it to the driver and shipping it inside the plan safe.
 """
 
 from __future__ import annotations
@@ -23,10 +21,6 @@ from pyspark.sql import functions as F
 
 from rankforge.schema import ALL_FEATURES, NODE_NAMES, NODE_SCHEMA
 
-# Trees summed per generated expression; keeps each compiled method small.
-TREES_PER_SLICE = 32
-
-
 @dataclass
 class Tree:
     nodes: dict  # node id -> dict(feature, threshold, left, right, value, gain)
@@ -55,23 +49,22 @@ class Ensemble:
     feature_names: list[str] = field(default_factory=lambda: list(ALL_FEATURES))
 
     def score_expression(self) -> Column:
-        """Sum of the trees' leaf values as one column expression."""
-        total = F.lit(0.0)
-        for t in self.trees:
-            total = total + t.expression()
-        return total
+        """Sum of the trees' leaf values, added left to right, as one column expression.
+
+        The trees are the elements of an array that ``aggregate`` sums:
+        Spark compiles each array element in its own generated method, so an
+        ensemble of any size stays within the JVM's method size limit and
+        keeps whole-stage code generation (a plain chain of additions would
+        be one method, and the optimizer merges chained projections).
+        """
+        if not self.trees:
+            return F.lit(0.0)
+        return F.aggregate(F.array(*[t.expression() for t in self.trees]), F.lit(0.0),
+                           lambda acc, x: acc + x)
 
     def score(self, features: DataFrame, out_col: str = "score") -> DataFrame:
-        """Add ``out_col``; large ensembles are summed slice by slice."""
-        if len(self.trees) <= TREES_PER_SLICE:
-            return features.withColumn(out_col, self.score_expression())
-        df = features.withColumn(out_col, F.lit(0.0))
-        for i in range(0, len(self.trees), TREES_PER_SLICE):
-            part = F.lit(0.0)
-            for t in self.trees[i:i + TREES_PER_SLICE]:
-                part = part + t.expression()
-            df = df.withColumn(out_col, F.col(out_col) + part)
-        return df
+        """Add ``out_col``, the ensemble's score of each row."""
+        return features.withColumn(out_col, self.score_expression())
 
     def node_rows(self) -> list[tuple]:
         rows = []
