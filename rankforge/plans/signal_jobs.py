@@ -92,7 +92,7 @@ _PROPENSITY_SQL = (
     "[1.00, 0.68, 0.48, 0.35, 0.27, 0.21, 0.17, 0.14, 0.12, 0.10]::DOUBLE[])"
     "[CAST(least(greatest(round_even(avg_position, 0), 1), 10) AS INTEGER)] END"
 )
-_SIGNALS_CTE = f"""{CLEAN_PAIRS_CTE},
+SIGNALS_CTE_BODY = f"""
 mx AS (SELECT query_id, max(dwell_time_sec) AS mx FROM clean GROUP BY query_id),
 base AS (
   SELECT c.*, (ctr + 1e-6) / (1 - ctr + 1e-6) AS odds, {_PROPENSITY_SQL} AS propensity,
@@ -108,6 +108,18 @@ eng AS (
   SELECT *, 0.35 * ctr_position_adj + 0.30 * dwell_norm + 0.20 * (1 - skip_rate)
             + 0.10 * conversion_rate + 0.05 * bookmark_rate AS engagement_score
   FROM sig)"""
+_SIGNALS_CTE = f"{CLEAN_PAIRS_CTE},{SIGNALS_CTE_BODY}"
+# Quality features as column expressions over a clean-pairs row.
+LOG_DOC_LEN_EXPR = f"ln(1 + {_WORDS_SQL})"
+YEARS_EXP_NORM_EXPR = (
+    "CASE WHEN years_exp / 15.0 < 0 THEN 0.0 WHEN years_exp / 15.0 > 1 THEN 1.0 ELSE years_exp / 15.0 END"
+)
+BULLET_DENSITY_EXPR = (
+    f"CASE WHEN num_bullets / greatest({_WORDS_SQL}, 1) * 100.0 < 0 THEN 0.0 "
+    f"WHEN num_bullets / greatest({_WORDS_SQL}, 1) * 100.0 > 10 THEN 10.0 "
+    f"ELSE num_bullets / greatest({_WORDS_SQL}, 1) * 100.0 END"
+)
+SKILL_COUNT_EXPR = "CAST(len(string_split(coalesce(doc_skills, ''), '|')) AS INTEGER)"
 
 CTR_LOGODDS_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, ctr_logodds FROM eng"
 LOG_SIGNALS_SQL = f"WITH {_SIGNALS_CTE} SELECT query_id, doc_id, log_dwell, log_clicks, log_impressions FROM eng"
@@ -119,16 +131,11 @@ USER_SIGNAL_FEATURES_SQL = f"""WITH {_SIGNALS_CTE}
 SELECT query_id, doc_id, ctr, ctr_logodds, dwell_time_sec, log_dwell, dwell_norm, skip_rate, conversion_rate,
        bookmark_rate, ctr_position_adj, engagement_score, log_clicks, log_impressions, avg_position
 FROM eng"""
-LOG_DOC_LEN_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, ln(1 + {_WORDS_SQL}) AS log_doc_len FROM clean"
+LOG_DOC_LEN_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, {LOG_DOC_LEN_EXPR} AS log_doc_len FROM clean"
 YEARS_EXP_NORM_SQL = (
-    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, "
-    "CASE WHEN years_exp / 15.0 < 0 THEN 0.0 WHEN years_exp / 15.0 > 1 THEN 1.0 ELSE years_exp / 15.0 END "
-    "AS years_exp_norm FROM clean"
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, {YEARS_EXP_NORM_EXPR} AS years_exp_norm FROM clean"
 )
-BULLET_DENSITY_SQL = f"""WITH {CLEAN_PAIRS_CTE},
-d AS (SELECT query_id, doc_id, num_bullets / greatest({_WORDS_SQL}, 1) * 100.0 AS x FROM clean)
-SELECT query_id, doc_id, CASE WHEN x < 0 THEN 0.0 WHEN x > 10 THEN 10.0 ELSE x END AS bullet_density FROM d"""
-SKILL_COUNT_SQL = (
-    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, "
-    "CAST(len(string_split(coalesce(doc_skills, ''), '|')) AS INTEGER) AS skill_count FROM clean"
+BULLET_DENSITY_SQL = (
+    f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, {BULLET_DENSITY_EXPR} AS bullet_density FROM clean"
 )
+SKILL_COUNT_SQL = f"WITH {CLEAN_PAIRS_CTE} SELECT query_id, doc_id, {SKILL_COUNT_EXPR} AS skill_count FROM clean"
