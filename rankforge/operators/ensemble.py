@@ -26,16 +26,26 @@ class Tree:
     nodes: dict  # node id -> dict(feature, threshold, left, right, value, gain)
 
     def expression(self, feature_col=lambda name: F.col(name).cast("double")) -> Column:
-        def build(node_id: int, depth: int) -> Column:
-            n = self.nodes[node_id]
+        """The tree as nested ``CASE WHEN`` expressions.
+
+        A node without a feature is a leaf; a leaf without a value, or a
+        child that does not exist, adds 0. A split without a threshold
+        compares as unknown and so goes right, as SQL's ``CASE`` would.
+        """
+        def build(node_id, depth: int) -> Column:
+            n = self.nodes.get(int(node_id)) if node_id is not None else None
+            if n is None:
+                return F.lit(0.0)
             if n["feature"] is None:
-                return F.lit(float(n["value"]))
+                return F.lit(float(n["value"]) if n["value"] is not None else 0.0)
             if depth > 256:
                 raise ValueError("tree is deeper than 256 levels")
+            if n["threshold"] is None:
+                return build(n["right"], depth + 1)
             return F.when(
                 feature_col(n["feature"]) <= F.lit(float(n["threshold"])),
-                build(int(n["left"]), depth + 1),
-            ).otherwise(build(int(n["right"]), depth + 1))
+                build(n["left"], depth + 1),
+            ).otherwise(build(n["right"], depth + 1))
         return build(0, 0)
 
 
