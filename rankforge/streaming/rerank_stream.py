@@ -1,11 +1,12 @@
 """Continuous re-ranking of live candidates as they arrive, late ones included.
 
 Requests, the ensemble and the fitted statistics are static; candidates
-stream in. Each micro-batch stores its candidates and re-ranks only the
-request buckets it touched, over every candidate those requests have so
-far, so a late candidate revises its request's scores (through
-``dwell_norm``) and ranks. Exact repeats collapse; candidates of unknown
-requests produce nothing. Restarts resume from the stream checkpoint.
+stream in. A stateful operator keeps each request's distinct candidates in
+the state store and, for every request a micro-batch touches, emits all of
+them; the sink re-ranks just those requests, so a late candidate revises
+its request's scores (through ``dwell_norm``) and ranks. Exact repeats
+collapse; candidates of unknown requests produce nothing. Restarts resume
+from the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from rankforge.plans.common import train_model
 from rankforge.schema import CANDIDATE_SCHEMA
 from rankforge.session import apply_recommended_conf, scratch_path
 from rankforge.sources.tables import read_table
-from rankforge.streaming.keyed_state import KeyedRebuild
+from rankforge.streaming.keyed_state import VersionedTables, distinct_rows_by_key
 
 SERVING_MODEL = "ltr_main"
 
@@ -34,25 +35,28 @@ def candidate_stream(spark: SparkSession, landing: str, pattern: str = "*.parque
     )
 
 
-def rerank_handler(state_root: str, requests: DataFrame, features: FeatureModel,
-                   ensemble: Ensemble, n_buckets: int = 64) -> KeyedRebuild:
+def rerank_sink(state_root: str, requests: DataFrame, features: FeatureModel,
+                ensemble: Ensemble) -> VersionedTables:
+    """The foreachBatch sink that re-ranks the requests a micro-batch touched."""
     def derive(rows: DataFrame) -> dict[str, DataFrame]:
         return {"results": rerank_top_k(rows, requests, features, ensemble)}
 
-    return KeyedRebuild(state_root, ["request_id"], derive, n_buckets=n_buckets)
+    return VersionedTables(state_root, ["request_id"], derive)
 
 
 def run_rerank(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                requests: DataFrame, features: FeatureModel, ensemble: Ensemble,
                pattern: str = "*.parquet", available_now: bool = True):
-    handler = rerank_handler(state_root, requests, features, ensemble)
+    """Start (or resume) the re-rank stream; with ``available_now`` it stops when caught up."""
+    sink = rerank_sink(state_root, requests, features, ensemble)
     writer = (
-        candidate_stream(spark, landing, pattern).writeStream
-        .foreachBatch(handler)
+        distinct_rows_by_key(candidate_stream(spark, landing, pattern), ["request_id"]).writeStream
+        .outputMode("update")
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(), handler
+    return writer.start(), sink
 
 
 def rerank_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +65,8 @@ def rerank_stream(spark: SparkSession, folder: str) -> DataFrame:
     ens = ensembles_from_nodes(read_table(spark, folder, "ranker_nodes"))[SERVING_MODEL]
     requests = read_table(spark, folder, "rerank_requests")
     root = scratch_path(spark, "rerank-stream")
-    query, handler = run_rerank(spark, folder, f"{root}/state", f"{root}/checkpoint",
+    query, sink = run_rerank(spark, folder, f"{root}/state", f"{root}/checkpoint",
                                 requests, train_model(spark, folder), ens,
                                 pattern="rerank_candidates*.parquet")
     query.awaitTermination()
-    return handler.current(spark, "results")
+    return sink.current(spark, "results")
