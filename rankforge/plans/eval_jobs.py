@@ -17,7 +17,9 @@ from rankforge.operators.metrics import (
 )
 from rankforge.operators.ranking import rank_within_groups
 from rankforge.plans.common import clean, split_pairs, train_model
-from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE
+from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE, SPLIT_SQL_EXPR
+from rankforge.plans.sql_blocks import FEATURE_MATRIX_CTE, list_summary_cte, tree_walk_cte
+from rankforge.plans.text_jobs import ALL_PAIRS_TEXT_FEATURES_CTE
 from rankforge.schema import ALL_FEATURES
 from rankforge.sources.tables import read_table
 
@@ -123,7 +125,7 @@ def evaluate_ranker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each of the 25 features alone as a ranker on the test split."""
+    """Each of the 25 features alone as a ranker on the test split (the value itself is the score)."""
     feats = test_features(spark, folder)
     long = feats.select(
         *KEY, "relevance",
@@ -132,7 +134,7 @@ def signal_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
             for f in ALL_FEATURES
         ])).alias("m"),
     ).select(*KEY, "relevance", "m.model", "m.score")
-    return evaluate_scores(long, "model", None, K)
+    return evaluate_scores(long, "model", None, K, round_digits=None)
 
 
 def full_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,3 +227,33 @@ base AS (SELECT ndcg AS b FROM summary WHERE model = '{BASELINE_RUN}')
 SELECT s.*, CASE WHEN s.model = '{BASELINE_RUN}' THEN NULL ELSE (s.ndcg - base.b) / (base.b + 1e-9) * 100 END
        AS ndcg_lift_pct
 FROM summary s LEFT JOIN base ON TRUE"""
+
+BM25_EVAL_REPORT_SQL = f"""WITH {ALL_PAIRS_TEXT_FEATURES_CTE},
+scored AS (
+  SELECT 'BM25' AS model, f.query_id, f.doc_id, round(f.bm25_full, 9) AS score, c.relevance
+  FROM feats f JOIN clean c ON f.query_id = c.query_id AND f.doc_id = c.doc_id),{list_summary_cte("scored", K)}
+SELECT * FROM list_summary"""
+_TEST_MATRIX = f"""{FEATURE_MATRIX_CTE},
+test_matrix AS (SELECT * FROM matrix WHERE {SPLIT_SQL_EXPR} = 'test')"""
+EVALUATE_RANKER_SQL = f"""WITH {_TEST_MATRIX},
+scored AS (SELECT 'ctr' AS model, query_id, doc_id, round(ctr::DOUBLE, 9) AS score, relevance FROM test_matrix),
+{list_summary_cte("scored", K)}
+SELECT * FROM list_summary"""
+SIGNAL_BASELINE_REPORT_SQL = f"""WITH {_TEST_MATRIX},
+scored AS (
+  SELECT feature AS model, query_id, doc_id, v::DOUBLE AS score, relevance
+  FROM (UNPIVOT test_matrix ON {", ".join(ALL_FEATURES)} INTO NAME feature VALUE v)),
+{list_summary_cte("scored", K)}
+SELECT * FROM list_summary"""
+FULL_EVALUATION_SQL = f"""WITH RECURSIVE {_TEST_MATRIX},{tree_walk_cte("test_matrix", "model = 'ltr_main'")},
+scored AS (
+  SELECT 'BM25 Baseline' AS model, b.query_id, b.doc_id, round(b.bm25_full, 9) AS score, m.relevance
+  FROM feats b JOIN test_matrix m ON b.query_id = m.query_id AND b.doc_id = m.doc_id
+  UNION ALL
+  SELECT 'LambdaMART', t.query_id, t.doc_id, round(t.score, 9), m.relevance
+  FROM tree_scores t JOIN test_matrix m ON t.query_id = m.query_id AND t.doc_id = m.doc_id),
+{list_summary_cte("scored", K)},
+lift_base AS (SELECT ndcg AS b FROM list_summary WHERE model = 'BM25 Baseline')
+SELECT s.*, CASE WHEN s.model = 'BM25 Baseline' THEN NULL ELSE (s.ndcg - lift_base.b) / (lift_base.b + 1e-9) * 100
+       END AS ndcg_lift_pct
+FROM list_summary s LEFT JOIN lift_base ON TRUE"""

@@ -289,6 +289,8 @@ SELECT term, df_title, df_body, df_full, n::BIGINT AS n_rows, avg_t AS avgdl_tit
 _FEATS_ALL = f"{_WITH_ALL}, {_score_cte(_ALL)}"
 # Text features of every clean pair with statistics fitted on the train split.
 TRAIN_FIT_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}, {_score_cte(_ALL)}"
+# Text features of every clean pair with statistics fitted on all clean pairs.
+ALL_PAIRS_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {_fit_cte(_ALL)}, {_score_cte(_ALL)}"
 BM25_SCORE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_full AS bm25_score FROM feats"
 BM25_FEATURES_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_title, bm25_body, bm25_full FROM feats"
 BM25_RANK_SQL = f"""{_FEATS_ALL}

@@ -23,3 +23,16 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, small_dir, name, sql):
     assert_same_rows(getattr(eval_jobs, name)(spark, small_dir), duck.execute(sql).fetchall())
+
+
+REPORTS = [
+    ("bm25_eval_report", eval_jobs.BM25_EVAL_REPORT_SQL),
+    ("evaluate_ranker", eval_jobs.EVALUATE_RANKER_SQL),
+    ("signal_baseline_report", eval_jobs.SIGNAL_BASELINE_REPORT_SQL),
+    ("full_evaluation", eval_jobs.FULL_EVALUATION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", REPORTS, ids=[c[0] for c in REPORTS])
+def test_report_matches_reference_sql(spark, duck, small_dir, name, sql):
+    assert_same_rows(getattr(eval_jobs, name)(spark, small_dir), duck.execute(sql).fetchall(), tol=1e-9)
