@@ -1,0 +1,36 @@
+"""The synthetic pair source: exact size, schema, determinism, grade shares and usable content."""
+
+from pyspark.sql import functions as F
+
+from rankforge.operators import cleaning
+from rankforge.schema import PAIR_SCHEMA
+from rankforge.sources.synthetic import GRADE_SHARES, synthesize_pairs
+
+
+def test_size_schema_and_determinism(spark):
+    df = synthesize_pairs(spark, 20_000, seed=7, block_rows=1_500)
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in PAIR_SCHEMA]
+    rows = df.count()
+    assert rows == 20_000
+    assert df.select("doc_id").distinct().count() == rows
+    again = synthesize_pairs(spark, 20_000, seed=7, block_rows=5_000)
+    assert df.exceptAll(again).count() == 0
+    other = synthesize_pairs(spark, 20_000, seed=8)
+    assert df.select("relevance").exceptAll(other.select("relevance")).count() > 0 or \
+        df.select("doc_body").exceptAll(other.select("doc_body")).count() > 0
+
+
+def test_distributions_and_cleaning(spark):
+    df = synthesize_pairs(spark, 20_000, seed=3)
+    shares = {r["relevance"]: r["n"] / 20_000 for r in df.groupBy("relevance").agg(F.count("*").alias("n")).collect()}
+    for g, p in enumerate(GRADE_SHARES):
+        assert abs(shares[g] - p) < 0.02
+    by_grade = {r["relevance"]: r for r in df.groupBy("relevance").agg(
+        F.avg("ctr").alias("ctr"), F.avg("years_exp").alias("years"), F.avg("num_bullets").alias("bullets"),
+        F.min("ctr").alias("min_ctr"), F.max("skip_rate").alias("max_skip")).collect()}
+    assert by_grade[0]["ctr"] < by_grade[2]["ctr"] < by_grade[4]["ctr"]
+    assert by_grade[0]["years"] < by_grade[4]["years"] and by_grade[0]["bullets"] < by_grade[4]["bullets"]
+    assert all(r["min_ctr"] >= 0 and r["max_skip"] <= 1 for r in by_grade.values())
+    n_queries = df.select("query_id").distinct().count()
+    assert 10 <= n_queries <= 400
+    assert cleaning.clean_pairs(df).count() == 20_000
