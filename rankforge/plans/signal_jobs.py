@@ -92,12 +92,16 @@ _PROPENSITY_SQL = (
     "[1.00, 0.68, 0.48, 0.35, 0.27, 0.21, 0.17, 0.14, 0.12, 0.10]::DOUBLE[])"
     "[CAST(least(greatest(round_even(avg_position, 0), 1), 10) AS INTEGER)] END"
 )
-SIGNALS_CTE_BODY = f"""
-mx AS (SELECT query_id, max(dwell_time_sec) AS mx FROM clean GROUP BY query_id),
+
+
+def signals_cte(source: str) -> str:
+    """CTEs ending in ``eng``: the rows of ``source`` with the engagement-signal columns."""
+    return f"""
+mx AS (SELECT query_id, max(dwell_time_sec) AS mx FROM {source} GROUP BY query_id),
 base AS (
   SELECT c.*, (ctr + 1e-6) / (1 - ctr + 1e-6) AS odds, {_PROPENSITY_SQL} AS propensity,
          dwell_time_sec / CASE WHEN mx.mx > 1 THEN mx.mx ELSE 1 END AS dwell_norm
-  FROM clean c LEFT JOIN mx USING (query_id)),
+  FROM {source} c LEFT JOIN mx USING (query_id)),
 sig AS (
   SELECT *, CASE WHEN odds > 0 THEN ln(odds) END AS ctr_logodds,
          ln(1 + dwell_time_sec) AS log_dwell, ln(1 + clicks) AS log_clicks,
@@ -108,6 +112,9 @@ eng AS (
   SELECT *, 0.35 * ctr_position_adj + 0.30 * dwell_norm + 0.20 * (1 - skip_rate)
             + 0.10 * conversion_rate + 0.05 * bookmark_rate AS engagement_score
   FROM sig)"""
+
+
+SIGNALS_CTE_BODY = signals_cte("clean")
 _SIGNALS_CTE = f"{CLEAN_PAIRS_CTE},{SIGNALS_CTE_BODY}"
 # Quality features as column expressions over a clean-pairs row.
 LOG_DOC_LEN_EXPR = f"ln(1 + {_WORDS_SQL})"

@@ -30,10 +30,11 @@ _FEATURE_SELECT = ", ".join(
     + [f"coalesce(e.{n}, 0)::FLOAT AS {n}" for n in _SIGNAL_NAMES]
     + [f"coalesce({expr}, 0)::FLOAT AS {n}" for n, expr in _QUALITY_EXPRS.items()]
 )
-FEATURE_MATRIX_CTE = f"""{TRAIN_FIT_TEXT_FEATURES_CTE},{SIGNALS_CTE_BODY},
-matrix AS (
+MATRIX_SELECT = f"""
   SELECT e.query_id, e.doc_id, e.relevance, {_FEATURE_SELECT}
-  FROM eng e JOIN feats t ON e.query_id = t.query_id AND e.doc_id = t.doc_id)"""
+  FROM eng e JOIN feats t ON e.query_id = t.query_id AND e.doc_id = t.doc_id"""
+FEATURE_MATRIX_CTE = f"""{TRAIN_FIT_TEXT_FEATURES_CTE},{SIGNALS_CTE_BODY},
+matrix AS ({MATRIX_SELECT})"""
 
 
 def tree_walk_cte(rows: str, model_filter: str = "true") -> str:

@@ -179,7 +179,7 @@ def text_features(spark: SparkSession, folder: str) -> DataFrame:
 # are fitted on.
 
 
-def _fit_cte(fit_filter: str) -> str:
+def fit_cte(fit_filter: str) -> str:
     return f"""
 fit_rows AS (SELECT * FROM tok WHERE {fit_filter}),
 stats AS (
@@ -204,10 +204,10 @@ idf AS (
   FROM vocab, stats)"""
 
 
-def _score_cte(score_filter: str) -> str:
+def score_cte(score_filter: str, source: str = "tok") -> str:
     """Per scored row: BM25 x3 and the text-match features against the fitted ``idf``."""
     return f"""
-rows AS (SELECT * FROM tok WHERE {score_filter}),
+rows AS (SELECT * FROM {source} WHERE {score_filter}),
 q_terms AS (
   SELECT query_id, doc_id, term, count(*) AS qc FROM (
     SELECT query_id, doc_id, unnest(qt) AS term FROM rows) GROUP BY query_id, doc_id, term),
@@ -269,9 +269,10 @@ feats AS (
 
 
 _ALL = "true"
-_TRAIN = f"{SPLIT_SQL_EXPR} = 'train'"
+TRAIN_FILTER = f"{SPLIT_SQL_EXPR} = 'train'"
+_TRAIN = TRAIN_FILTER
 _TEST = f"{SPLIT_SQL_EXPR} = 'test'"
-_WITH_ALL = f"WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_ALL)}"
+_WITH_ALL = f"WITH {CLEAN_PAIRS_CTE}, {fit_cte(_ALL)}"
 
 CORPUS_STATS_SQL = f"""{_WITH_ALL}
 SELECT 'title' AS field, n::BIGINT AS n_rows, avg_t AS avgdl FROM stats
@@ -282,22 +283,22 @@ BM25_FIELD_STATS_SQL = (
     f"{_WITH_ALL} SELECT term, df_title, df_body, df_full, idf_title, idf_body, idf_full FROM idf"
 )
 TFIDF_IDF_SQL = f"{_WITH_ALL} SELECT term, df_full AS df, tfidf_idf AS idf FROM idf WHERE df_full > 0"
-FEATURE_FIT_SQL = f"WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)} SELECT * FROM idf"
-FEATURE_MODEL_IO_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}
+FEATURE_FIT_SQL = f"WITH {CLEAN_PAIRS_CTE}, {fit_cte(_TRAIN)} SELECT * FROM idf"
+FEATURE_MODEL_IO_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {fit_cte(_TRAIN)}
 SELECT term, df_title, df_body, df_full, n::BIGINT AS n_rows, avg_t AS avgdl_title, avg_b AS avgdl_body,
        avg_f AS avgdl_full FROM idf, stats"""
-_FEATS_ALL = f"{_WITH_ALL}, {_score_cte(_ALL)}"
+_FEATS_ALL = f"{_WITH_ALL}, {score_cte(_ALL)}"
 # Text features of every clean pair with statistics fitted on the train split.
-TRAIN_FIT_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}, {_score_cte(_ALL)}"
+TRAIN_FIT_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {fit_cte(_TRAIN)}, {score_cte(_ALL)}"
 # Text features of every clean pair with statistics fitted on all clean pairs.
-ALL_PAIRS_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {_fit_cte(_ALL)}, {_score_cte(_ALL)}"
+ALL_PAIRS_TEXT_FEATURES_CTE = f"{CLEAN_PAIRS_CTE}, {fit_cte(_ALL)}, {score_cte(_ALL)}"
 BM25_SCORE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_full AS bm25_score FROM feats"
 BM25_FEATURES_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, bm25_title, bm25_body, bm25_full FROM feats"
 BM25_RANK_SQL = f"""{_FEATS_ALL}
 SELECT f.query_id, f.doc_id, round(f.bm25_full, 9) AS bm25_score, c.relevance,
        row_number() OVER (PARTITION BY f.query_id ORDER BY round(f.bm25_full, 9) DESC, f.doc_id)::INT AS rank
 FROM feats f JOIN clean c USING (query_id, doc_id)"""
-BM25_BASELINE_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {_fit_cte(_TRAIN)}, {_score_cte(_TEST)}
+BM25_BASELINE_SQL = f"""WITH {CLEAN_PAIRS_CTE}, {fit_cte(_TRAIN)}, {score_cte(_TEST)}
 SELECT query_id, doc_id, bm25_full AS bm25_score FROM feats"""
 TFIDF_COSINE_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, tfidf_cosine FROM feats"
 EXACT_MATCH_FRAC_SQL = f"{_FEATS_ALL} SELECT query_id, doc_id, exact_match_frac FROM feats"

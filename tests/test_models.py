@@ -66,3 +66,10 @@ def test_windowed_gradients_match_brute_force(spark, duck, small_dir):
     got = lambda_gradients(ranked, ranked=True, largest_group=largest).select(
         "query_id", "doc_id", "lambda", "hessian")
     assert_same_rows(got, duck.execute(model_jobs.LAMBDA_GRADIENTS_SQL).fetchall(), tol=1e-6)
+
+
+def test_rerank_top_k_matches_reference_sql(spark, duck, small_dir):
+    from rankforge.plans import rerank_jobs
+
+    assert_same_rows(rerank_jobs.rerank_top_k(spark, small_dir), duck.execute(rerank_jobs.RERANK_TOP_K_SQL).fetchall(),
+                     tol=1e-9)
