@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _c(c):
     """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
