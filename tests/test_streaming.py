@@ -37,3 +37,33 @@ def test_ingest_resumes_and_matches_batch_cleaning(spark, small_dir):
     assert_same_rows(sink.current(spark, "clean"), cleaning.clean_pairs(raw).collect())
     got_q = sink.current(spark, "quarantine")
     assert_same_rows(got_q, cleaning.quarantine_pairs(raw).collect())
+
+
+def test_rerank_stream_revises_requests_with_late_candidates(spark, small_dir):
+    from rankforge.operators import rerank
+    from rankforge.operators.ensemble import ensembles_from_nodes
+    from rankforge.plans.common import train_model
+    from rankforge.streaming.rerank_stream import run_rerank
+
+    src = pq.read_table(table_path(small_dir, "rerank_candidates"))
+    root = Path(tempfile.mkdtemp(prefix="rerank-"))
+    landing = root / "landing"
+    landing.mkdir()
+    requests = read_table(spark, small_dir, "rerank_requests")
+    ens = ensembles_from_nodes(read_table(spark, small_dir, "ranker_nodes"))["ltr_main"]
+    features = train_model(spark, small_dir)
+    # Every other row arrives in a second, later file, so most requests get late candidates.
+    _land(src, landing, "rerank_candidates_0.parquet", 2, 0)
+    query, sink = run_rerank(spark, str(landing), str(root / "state"), str(root / "checkpoint"),
+                             requests, features, ens, pattern="rerank_candidates_*.parquet")
+    query.awaitTermination()
+    early = sink.current(spark, "results").count()
+    _land(src, landing, "rerank_candidates_1.parquet", 2, 1)
+    query, sink = run_rerank(spark, str(landing), str(root / "state"), str(root / "checkpoint"),
+                             requests, features, ens, pattern="rerank_candidates_*.parquet")
+    query.awaitTermination()
+
+    want = rerank.rerank_top_k(read_table(spark, small_dir, "rerank_candidates"), requests, features, ens)
+    got = sink.current(spark, "results")
+    assert early > 0
+    assert_same_rows(got, want.collect())
