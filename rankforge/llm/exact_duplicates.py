@@ -63,3 +63,17 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def keep_first(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``deduplicate`` keeps.
+
+    Of rows that repeat both doc_id and text one stays.
+    """
+    digest = "digest"
+    while digest in docs.columns:
+        digest += "_"
+    kept = deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
+    rows = docs.withColumn(digest, text_digest("text"))
+    same = rows["doc_id"].eqNullSafe(kept["id"]) & (rows[digest] == kept["text_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).select(docs.columns)

@@ -100,7 +100,7 @@ def _matches(text: str, pattern: str, kind: str, group: int = 0) -> Column:
     return F.when(F.col(text).rlike(pattern), walked).otherwise(empty)
 
 
-def _order(spans: Column) -> Column:
+def in_order(spans: Column) -> Column:
     """Spans by start, then kind as listed, without their text."""
     kinds = F.array(*map(F.lit, KINDS))
     keyed = F.transform(
@@ -158,8 +158,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = texts.select("doc_id", base.alias("base"), _matches("text", PATTERNS["random"], "random").alias("candidates"))
     free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
     tested = F.filter(F.transform(free, _tested), lambda c: c["stratum"].isNotNull())
-    found = stored(found.select("doc_id", _order(F.col("base")).alias("base"), tested.alias("tested")), "secrets")
+    found = stored(found.select("doc_id", in_order(F.col("base")).alias("base"), tested.alias("tested")), "secrets")
     dismissed = dismissal_steps(found.select(F.explode("tested").alias("c")).select("c.stratum", "c.step"))
     cut = F.map_from_arrays(F.lit([k for k in dismissed] or [""]), F.lit([*dismissed.values()] or [0]))
     kept = F.filter("tested", lambda c: c["step"] < F.coalesce(cut[c["stratum"]], F.lit(1 << 30)))
-    return found.select("doc_id", "base", _order(kept).alias("added"))
+    return found.select("doc_id", "base", in_order(kept).alias("added"))

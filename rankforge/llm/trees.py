@@ -40,7 +40,6 @@ def fit_trees(
     A split needs ``smallest`` / 4 of summed second derivative on either side. Without rows, or with
     one class only, the model answers with the smoothed share of label 1.
     """
-    x = np.asarray(x, np.float64).reshape(len(y), -1)
     n, width = x.shape
     share = (float(np.sum(y)) + 0.5) / (n + 1)
     base = float(np.log(share / (1 - share)))
