@@ -5,10 +5,12 @@ signatures then give candidate pairs. For each pair the signatures are compared
 the pair is dropped as soon as the posterior probability that its similarity reaches the threshold
 falls under the chosen miss probability. Survivors are confirmed on their full shingle sets.
 
-Pairs inside a bucket are never listed whole. Each round compares a few pivots of every bucket with
-the bucket's members that are not yet in the pivot's component. Pivots that have met everyone leave
-the bucket, the number of pivots grows eightfold, and the rounds end when no bucket holds two
-components. No link is lost that way, and the pairs stay few where a group is one component.
+Pairs inside a bucket are not listed whole. Each bucket's members are first compared with one of them,
+which makes most groups of copies one component. What is left are buckets with texts that share much but
+are not linked, of which a frequently copied and changed text can have thousands. Their members are
+compared by rare shingles: a document's partners share one of its rarest shingles or lack all its rare
+ones, and so many lacking shingles leave room for small partners only. Both kinds are few. Only members
+that this does not settle are compared with every member of another component.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +32,8 @@ from rankforge.llm.wordhash import Words, shingle_sets, text_chunks
 
 BANDS, BAND_ROWS = 32, 5
 BATCH = 32
-MORE_PIVOTS = 8
+#: A shingle is rare if at most so many documents in question have it; so many small partners may be left over.
+RARE, SMALLEST = 16, 16
 
 
 def _seeds(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +130,60 @@ def _equal_enough(size: int, percent: int):
     return confirm
 
 
+def _shingle_rows(size: int):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column("text")):
+                sets = list(shingle_sets(Words(data, offsets), size))
+                of = np.repeat(np.arange(row, row + len(sets)), [len(s) for s in sets])
+                shingles = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of)), shingles], ["id", "shingle"])
+
+    return explode
+
+
+def partners_by_rare_shingles(live: DataFrame, texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of members of one bucket that may be linked and are of different components.
+
+    ``live`` has id, bucket and component, ``sizes`` id and n (shingles). With r rare shingles, a document
+    of n shingles shares at most n - r with one that has none of the r, which bounds that one's size.
+    """
+    known = live.select("id", "component").distinct().join(sizes, "id")
+    schema = T.StructType([live.schema["id"], T.StructField("shingle", T.LongType())])
+    shingles = stored(texts.join(known, "id", "left_semi").select("id", "text").mapInArrow(_shingle_rows(size), schema), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where(F.col("documents") <= RARE)
+    rare = stored(shingles.join(counts, "shingle"), "rare")
+
+    # the rarest common shingle of two linked documents is among the first of both
+    place = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
+    first = rare.withColumn("place", place).join(known, "id").where(f"documents > 1 and place <= n - ceil({percent} * n / 100) + 1")
+    first = stored(first.select("id", "component", "shingle"), "first")
+    other = first.select(F.col("id").alias("other"), F.col("component").alias("of_other"), "shingle")
+    sharing = first.join(other, "shingle").where("id < other and component != of_other").select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+    lacking = known.join(rare.groupBy("id").agg(F.count("*").alias("r")), "id", "left").fillna(0, ["r"])
+    reach = F.expr(f"floor((n - r) * {100 + percent} / {percent}) - n").alias("reach")
+    members = stored(live.select("id", "bucket").join(lacking.select("id", "component", "n", reach), "id"), "reach")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("n", "id"))
+    small = stored(members.withColumn("rank", rank).where(F.col("rank") <= SMALLEST + 1), "small")
+    next_size = small.where(F.col("rank") == SMALLEST + 1).select("bucket", F.col("n").alias("next_size"))
+    members = members.join(next_size, "bucket", "left").withColumn("settled", F.expr("next_size is null or reach < next_size"))
+    members = stored(members.drop("next_size"), "settled")
+    other = small.where(F.col("rank") <= SMALLEST).select("bucket", F.col("id").alias("other"), F.col("component").alias("of_other"), F.col("n").alias("of_size"))
+    lesser = members.where("settled").join(other, "bucket").where("component != of_other and of_size <= reach")
+
+    # a pair is taken from the least of the buckets that it shares
+    rest = members.where("not settled")
+    rest = rest.join(rest.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+    other = rest.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "reach", "buckets")))
+    rest = rest.join(other, "bucket").where(
+        "id < other_id and component != other_component and n <= other_reach and other_n <= reach"
+        " and bucket = array_min(array_intersect(buckets, other_buckets))"
+    )
+    lesser = lesser.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    return sharing.union(lesser).union(rest.select(F.col("id").alias("a"), F.col("other_id").alias("b"))).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is named by its smallest id.
 
@@ -173,8 +230,8 @@ def near_duplicates(
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-        .select("set_key", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("signature")),
+        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
+        .select("set_key", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), F.col("first.signature").alias("signature")),
         "classes",
     )
     width = 4 * BAND_ROWS
@@ -193,7 +250,7 @@ def near_duplicates(
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = both(pairs, signatures, "signature", "sign").mapInPandas(_similar_signatures(threshold_percent / 100, miss), pair)
-        pairs = both(stored(pairs, "similar"), texts, "text", "text")
+        pairs = both(pairs, texts, "text", "text")
         return stored(pairs.mapInArrow(_equal_enough(shingle_words, threshold_percent), pair), "links")
 
     def label(table: DataFrame, column: str, name: str) -> DataFrame:
@@ -205,34 +262,22 @@ def near_duplicates(
 
     links: list[DataFrame] = []
     labels: DataFrame | None = None
-    pivots = 1
-    while True:
-        # buckets that still hold two components, and a few members of each to compare with the rest
-        live = label(members, "id", "component")
-        open_buckets = live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        live = stored(live.join(open_buckets, "bucket"), "open")
-        if live.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
-        chosen = stored(live.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("p")).select("bucket", F.col("p.id").alias("a"), F.col("p.component").alias("of_a")), "pivots")
-        todo = stored(
-            live.join(chosen, "bucket")
-            .where("component != of_a")
-            .groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-            .agg(F.count("*").alias("shared_bands")),
-            "pairs",
-        )
-        # each document's likeliest partner first: most other pairs then lie within one component
-        best = todo.groupBy("b").agg(F.max(F.struct("shared_bands", "a")).alias("top")).select("top.a", "b")
-        for pairs in (best, todo):
-            if pairs is todo and labels is not None:
-                pairs = label(label(todo, "a", "of_a"), "b", "of_b").where("of_a != of_b").select("a", "b")
-            found = linked(stored(pairs.select("a", "b"), "next"))
-            if not found.isEmpty():
-                links.append(found)
-                labels = connected_components(reduce(DataFrame.union, links))
-        members = live.select("id", "bucket").join(chosen.select(F.col("a").alias("id"), "bucket"), ["id", "bucket"], "left_anti")
-        pivots *= MORE_PIVOTS
+
+    def compare(pairs: DataFrame) -> None:
+        """Add the links among ``pairs`` and update the components."""
+        nonlocal labels
+        found = linked(pairs)
+        if not found.isEmpty():
+            links.append(found)
+            labels = connected_components(reduce(DataFrame.union, links))
+
+    first = members.groupBy("bucket").agg(F.min("id").alias("a"))
+    compare(stored(members.join(first, "bucket").where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs"))
+    live = label(members, "id", "component")
+    several = live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    live = stored(live.join(several, "bucket"), "open")
+    if not live.isEmpty():
+        compare(stored(partners_by_rare_shingles(live, texts, classes.select("id", "n"), shingle_words, threshold_percent), "pairs"))
 
     groups = label(classes.select("set_key", "id"), "id", "component_id").select("set_key", "component_id")
     found = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")

@@ -86,8 +86,21 @@ def edited_copies(seed: int = 1) -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
+def changed_copies(count: int = 150) -> list[tuple[int, str]]:
+    """Invented text whose copies have up to twelve words changed each, so many are linked with few or none."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(4000)}" for _ in range(140)]
+    texts = []
+    for k in range(count):
+        words = base[: rng.choice([140, 140, 140, 136, 120])]
+        for place in rng.sample(range(len(words)), k % 13):
+            words[place] = f"w{rng.randrange(300)}"
+        texts.append(" ".join(words))
+    return list(enumerate(texts))
+
+
 def test_near_groups_match_all_pairs(spark, documents):
-    for rows, size in ((edited_copies(), 4), ([(r.doc_id, r.text) for r in documents.collect()], 5)):
+    for rows, size in ((edited_copies(), 4), (changed_copies(), 4), ([(r.doc_id, r.text) for r in documents.collect()], 5)):
         found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle_words=size)
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == plain_components(rows, size, 80)
 
