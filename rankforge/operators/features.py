@@ -26,7 +26,6 @@ from rankforge.functions import quality as Q
 from rankforge.functions import signals as S
 from rankforge.functions.text import bigrams, full_text, term_frequency, tokens
 from rankforge.operators.corpus import CorpusStats
-from rankforge.operators.lookup import distinct_counts, lookup_join
 from rankforge.schema import ALL_FEATURES, BM25_FEATURES, SIGNAL_FEATURES
 
 KEY = ["query_id", "doc_id"]
@@ -47,7 +46,7 @@ def query_table(queries: DataFrame, stats: CorpusStats) -> DataFrame:
         .groupBy("query", "term").agg(F.count(F.lit(1)).alias("qc"))
     )
     idf = stats.idf_table().select("term", "idf_title", "idf_body", "idf_full", "tfidf_idf")
-    terms = lookup_join(terms, idf, "term", "left", stats.n_terms)
+    terms = terms.join(idf, "term", "left")
     per_query = terms.groupBy("query").agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("term"), F.col("qc"),
@@ -87,7 +86,7 @@ def document_norms(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
         .groupBy(*TEXT_KEY, "_n", "term").agg(F.count(F.lit(1)).alias("_c"))
     )
     idf = stats.idf_table().select("term", "tfidf_idf")
-    counts = lookup_join(counts, idf, "term", "left", stats.n_terms)
+    counts = counts.join(idf, "term", "left")
     n = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(1)).cast("double")
     w = F.col("_c").cast("double") / n * F.coalesce("tfidf_idf", F.lit(1.0))
     return counts.groupBy(*TEXT_KEY).agg(F.sqrt(F.sum(w * w)).alias("_dnorm"))
@@ -188,9 +187,9 @@ def query_max_dwell(pairs: DataFrame, group_col: str = "query_id") -> DataFrame:
     return pairs.groupBy(group_col).agg(F.max("dwell_time_sec").alias("_max_dwell"))
 
 
-def _with_query_info(pairs: DataFrame, stats: CorpusStats, n_queries: int) -> DataFrame:
+def _with_query_info(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
     qtab = query_table(pairs, stats)
-    base = lookup_join(pairs, qtab, "query", "left", n_queries)
+    base = pairs.join(qtab, "query", "left")
     base = base.withColumns({
         "_qterms": F.coalesce("_qterms", F.array().cast(qtab.schema["_qterms"].dataType)),
         "_qbigrams": F.coalesce("_qbigrams", F.array().cast("array<string>")),
@@ -213,8 +212,7 @@ TEXT_MATCH = BM25_FEATURES + ["exact_match_frac", "query_coverage", "idf_weighte
 
 def text_match_features(pairs: DataFrame, stats: CorpusStats, cosine: bool = True) -> DataFrame:
     """KEY, the three BM25 scores and the five text-match features (cosine optional)."""
-    n_queries = distinct_counts(pairs, ["query"])["query"]
-    feats = row_text_features(_with_query_info(pairs, stats, n_queries), stats)
+    feats = row_text_features(_with_query_info(pairs, stats), stats)
     if not cosine:
         return feats.select(*KEY, *TEXT_MATCH)
     feats = feats.select(*KEY, *TEXT_KEY, "_qnorm", "_common", "_dot", *TEXT_MATCH)
@@ -230,8 +228,7 @@ def raw_features(pairs: DataFrame, stats: CorpusStats, group_col: str = "query_i
     for judged pairs, the request for live candidates).
     """
     keep = list(keep or [])
-    sizes = distinct_counts(pairs, ["query", group_col])
-    base = _with_query_info(pairs, stats, sizes["query"])
+    base = _with_query_info(pairs, stats)
     feats = quality_columns(row_text_features(base, stats))
     carry = list(dict.fromkeys(KEY + [group_col] + keep))
     feats = feats.select(
@@ -240,7 +237,7 @@ def raw_features(pairs: DataFrame, stats: CorpusStats, group_col: str = "query_i
         "avg_position", "clicks", "impressions",
         "log_doc_len", "years_exp_norm", "bullet_density", "skill_count",
     )
-    feats = lookup_join(feats, query_max_dwell(pairs, group_col), group_col, "left", sizes[group_col])
+    feats = feats.join(query_max_dwell(pairs, group_col), group_col, "left")
     feats = signal_columns(feats)
     feats = feats.join(document_norms(pairs, stats), TEXT_KEY, "left")
     feats = feats.withColumn("tfidf_cosine", _cosine())
@@ -284,6 +281,5 @@ class FeatureModel:
 
 def user_signal_features(pairs: DataFrame) -> DataFrame:
     """The 13 engagement features of every pair, nulls kept."""
-    sizes = distinct_counts(pairs, ["query_id"])
-    df = lookup_join(pairs, query_max_dwell(pairs), "query_id", "left", sizes["query_id"])
+    df = pairs.join(query_max_dwell(pairs), "query_id", "left")
     return signal_columns(df).select(*KEY, *SIGNAL_FEATURES)

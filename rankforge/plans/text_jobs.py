@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rankforge.functions.text import tokens
 from rankforge.operators.corpus import CorpusStats, fit_corpus
 from rankforge.operators.features import KEY, text_match_features
-from rankforge.operators.lookup import lookup_join
 from rankforge.operators.ranking import rank_within_groups
 from rankforge.plans.common import all_pairs_model, clean, split_pairs, train_model
 from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE, SPLIT_SQL_EXPR
@@ -129,7 +128,7 @@ def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
         toks.select(*KEY, "side", F.size("t").alias("_n"), F.explode("t").alias("term"))
         .groupBy(*KEY, "side", "_n", "term").agg(F.count(F.lit(1)).alias("_c"))
     )
-    counts = lookup_join(counts, idf, "term", "left", stats.n_terms)
+    counts = counts.join(idf, "term", "left")
     n = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(1)).cast("double")
     return counts.select(
         *KEY, "side", "term",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +65,17 @@ def read_pair_chunks(spark: SparkSession, folder: str, max_chunks: int | None =
     return spark.read.schema(PAIR_SCHEMA).parquet(*chosen)
 
 
+def table_version(spark: SparkSession, folder: str, table: str) -> str:
+    """A digest of the names, sizes and change times of a table's files; it differs once the data does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+
 def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Candidates from JSON files that each hold one request's array of candidate objects.
 
@@ -70,7 +83,7 @@ def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json"
     extension, and ``position`` is the 0-based index of the object in the
     array, so input order survives (a plain JSON read would lose it). Fields
     follow the candidate schema; a missing field reads as null, which
-    ``candidate_defaults`` then fills. A file is parsed whole by one task,
+    ``candidate_defaults`` then fills. ``received_at`` is the file's change time. A file is parsed whole by one task,
     and files are spread over tasks, so many requests read in parallel.
     """
     from rankforge.schema import DOC_COLUMNS
@@ -79,10 +92,11 @@ def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json"
                         + [T.StructField("note", T.StringType(), True)])
     raw = (
         spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(path)
-        .select(F.col("_metadata.file_name").alias("_file"), F.col("value"))
+        .select(F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_modification_time").alias("received_at"), "value")
     )
     items = raw.select(
         F.regexp_replace("_file", r"\.[^.]*$", "").alias("request_id"),
         F.posexplode(F.from_json("value", T.ArrayType(item))).alias("position", "c"),
+        "received_at",
     )
-    return items.select("request_id", F.col("position").cast("int"), "c.*")
+    return items.select("request_id", F.col("position").cast("int"), "c.*", "received_at")

@@ -42,3 +42,17 @@ def test_written_pairs_round_trip(spark, small_dir):
     assert manifest["num_pairs"] == written.count()
     assert manifest["num_chunks"] >= 1
     assert list(manifest["rel_labels"]) == [0, 1, 2, 3, 4]
+
+
+def test_a_changed_dataset_gives_new_counts_and_statistics(spark, small_dir, tmp_path):
+    from rankforge.plans.common import all_pairs_model
+
+    folder = str(tmp_path)
+    pairs = spark.read.parquet(f"{small_dir}/judged_pairs.parquet")
+    found = []
+    for share in ("crc32(doc_id) % 2 = 0", "crc32(doc_id) % 4 = 0"):
+        pairs.where(share).write.mode("overwrite").parquet(f"{folder}/judged_pairs.parquet")
+        count = pair_jobs.clean_pairs(spark, folder).count()
+        assert pair_jobs.dataset_profile(spark, folder).first()[0] == count
+        found.append((count, all_pairs_model(spark, folder).stats.n_terms))
+    assert found[0][0] > found[1][0] and found[0][1] > found[1][1]
