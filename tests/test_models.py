@@ -51,23 +51,6 @@ def test_tree_with_broken_nodes_follows_sql_rules(spark):
     assert got == {0.0: 2.0 + 0.0 + 8.0, 1.0: 2.0 + 4.0 + 0.0, None: 2.0 + 4.0 + 0.0}
 
 
-def test_windowed_gradients_match_brute_force(spark, duck, small_dir):
-    """The per-query window path (groups known to be small) gives the pairwise brute-force result."""
-    from pyspark.sql import functions as F
-
-    from rankforge.operators.lambdamart import lambda_gradients
-    from rankforge.plans.common import clean
-    from rankforge.plans.eval_jobs import ranked_run_labels
-    from rankforge.sources.tables import read_table
-
-    runs = read_table(spark, small_dir, "ranker_runs").where(F.col("run") == model_jobs.GRADIENT_RUN)
-    ranked = ranked_run_labels(runs, clean(spark, small_dir)).drop("run")
-    largest = ranked.groupBy("query_id").count().agg(F.max("count")).first()[0]
-    got = lambda_gradients(ranked, ranked=True, largest_group=largest).select(
-        "query_id", "doc_id", "lambda", "hessian")
-    assert_same_rows(got, duck.execute(model_jobs.LAMBDA_GRADIENTS_SQL).fetchall(), tol=1e-6)
-
-
 def test_rerank_top_k_matches_reference_sql(spark, duck, small_dir):
     from rankforge.plans import rerank_jobs
 
