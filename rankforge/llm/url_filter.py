@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankforge.llm.scratch import stored
 from rankforge.llm.trees import BoostedTrees, fit_trees
 
 #: (verdict, host and path): a rule holds for the host and its subdomains where the path starts alike.
@@ -88,7 +89,9 @@ def train_url_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> UrlModel:
 
     Null URLs or labels are left out. Without rows, nothing is blocked.
     """
-    sample = labelled.where("url is not null and blocked is not null").select("url", "blocked").orderBy(F.xxhash64("url"), "url").limit(rows).collect()
+    known = labelled.where("url is not null and blocked is not null").select("url", "blocked")
+    # collecting the limit itself would send the first rows of every partition to the driver
+    sample = stored(known.orderBy(F.xxhash64("url"), "url").limit(rows), "url-sample").collect()
     y = np.array([r.blocked for r in sample], np.float64)
     usual = (float(y.sum()) + 0.5) / (len(y) + 2)
     groups: dict[str, list[float]] = {}
