@@ -1,9 +1,14 @@
-"""Benchmark decontamination: rare word runs find likely copies of test items, local alignment scores them.
+"""Benchmark decontamination: word pairs find all possible copies of test items, local alignment scores them.
 
 The test items are taken in blocks of bounded size, and every block is held against all documents.
-Within a block an item is cut into passages. Of each few neighbouring word runs of a passage the one
-that is rarest in the documents becomes a seed. Where a document holds a seed, the passage is aligned
-with the words around it (Smith-Waterman), so changed, added and missing words only lower the score.
+Within a block an item is cut into passages. Where a document holds enough of a passage's word pairs close
+together, the passage is aligned with the words around them (Smith-Waterman), so changed, added and
+missing words only lower the score.
+
+No copy is lost before alignment. Edits cut a copy into stretches of unchanged words, one more than there
+are edits at most. With a score of s, the unchanged words less the edits, at least s - 1 pairs of
+neighbouring words are thus intact. That leaves out a known number of a passage's pairs, so its most
+frequent ones need no lookup: a few more than that number always include some intact ones.
 Nothing is shuffled but counts, and a passage that very many documents hold costs each of them alike.
 """
 
@@ -21,10 +26,15 @@ from pyspark.sql import types as T
 
 from rankforge.llm.wordhash import Words, mix, text_chunks
 
-SEED_WORDS = 3
-#: Of so many neighbouring runs the rarest is a seed.
-STRETCH = 4
+SEED_WORDS = 2
+#: So many intact seeds are asked for where a copy must have them; more of them need more frequent pairs.
+AGREEING = 3
+LEAST_ITEM_WORDS = 3
 PASSAGE_WORDS = 128
+#: Places kept free between texts that are numbered through, more than a passage and its edits take.
+_GAP = 4 * PASSAGE_WORDS
+#: Seeds of so many places are compared at once.
+_SLICE = 1 << 21
 BLOCK_BYTES = 4 << 20
 #: A copy reaches this share of the score of the passage with itself, and at least so many words' worth.
 LEAST_SHARE, LEAST_WORDS = 0.5, 8
@@ -73,18 +83,24 @@ class Items:
     words: np.ndarray = field(init=False)  # (passage, place), filled up with _NO_ITEM_WORD
     lengths: np.ndarray = field(init=False)
     item: np.ndarray = field(init=False)  # row in ``ids`` of each passage
+    needed: np.ndarray = field(init=False)  # least score of a copy of each passage
+    slack: np.ndarray = field(init=False)  # most edits of such a copy, at least 1
+    agreeing: np.ndarray = field(init=False)  # seeds that such a copy holds at least
 
-    def __init__(self, ids: pa.Array, texts: pa.Array):
+    def __init__(self, ids: pa.Array, texts: pa.Array, least: float):
         self.ids = ids
         rows, item = [], []
         for row, data, offsets in text_chunks(texts):
             words = Words(data, offsets, letters_only=True)
             for k, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
-                if b - a >= SEED_WORDS:
+                if b - a >= LEAST_ITEM_WORDS:
                     parts = np.array_split(words.hashes[a:b], -(-(b - a) // PASSAGE_WORDS))
                     rows += parts
                     item += [row + k] * len(parts)
         self.item, self.lengths = np.array(item, np.int64), np.array([len(r) for r in rows], np.int64)
+        self.needed = np.maximum(np.ceil(least * self.lengths).astype(np.int64), np.minimum(self.lengths, LEAST_WORDS))
+        self.slack = np.maximum(self.lengths - self.needed, 1)
+        self.agreeing = np.minimum(self.needed - 1, AGREEING)
         self.words = np.full((len(rows), max(self.lengths, default=0)), _NO_ITEM_WORD, np.uint64)
         for k, r in enumerate(rows):
             self.words[k, : len(r)] = r
@@ -103,17 +119,18 @@ class Items:
         self.known[(self.runs & self.mask).astype(np.int64)] = True
 
     def choose_seeds(self, counts: dict[int, int]) -> None:
-        """Keep the rarest run of every stretch. ``counts``: documents by run, as signed numbers; others have none."""
-        order = np.lexsort((self.place, self.passage))
+        """Keep the rarest runs of every passage, as many as make sure that a copy holds ``agreeing`` of them.
+
+        ``counts``: documents by run, as signed numbers; others have none.
+        """
+        rarity = np.array([counts.get(int(r), 0) for r in self.runs.view(np.int64)], np.int64)
+        order = np.lexsort((self.place, rarity, self.passage))
+        passage = self.passage[order]
+        rank = np.arange(len(order)) - np.searchsorted(passage, passage)
         chosen = np.zeros(len(order), bool)
-        rarity = np.array([counts.get(int(r), 0) for r in self.runs[order].view(np.int64)], np.int64)
-        for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(self.passage[order])) + 1):
-            if len(part):
-                windows = np.lib.stride_tricks.sliding_window_view(part, min(STRETCH, len(part)))
-                chosen[windows[np.arange(len(windows)), rarity[windows].argmin(axis=1)]] = True
-        back = np.zeros(len(order), bool)
-        back[order] = chosen
-        self._index(back)
+        # a copy lacks at most ``lengths - needed`` of the ``lengths - 1`` runs
+        chosen[order] = rank < (self.lengths - self.needed + self.agreeing)[passage]
+        self._index(chosen)
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place, text, first index in ``runs``) of every known run that lies within one text."""
@@ -126,22 +143,43 @@ class Items:
         whole = at + SEED_WORDS <= words.offsets[text + 1]
         return at[whole], text[whole], first[whole]
 
-    def copies(self, texts: pa.Array, least: float) -> Iterator[tuple[int, int, float, int, int]]:
+    def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(passage, text, start) of every stretch of words that holds enough seeds of a passage for a copy.
+
+        Seeds of one copy agree on where the passage would begin, up to ``slack`` added and missing words,
+        so they lie in one band of that width or in two neighbouring ones.
+        """
+        at, text, first = self.hits(words)
+        many = np.searchsorted(self.runs, self.runs[first], "right") - first if len(at) else first
+        at = at + (text + 1) * _GAP
+        bands = len(words.hashes) + (len(words.offsets) + 1) * _GAP
+        found, total = [np.zeros(0, np.int64)], np.cumsum(many)
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(total // _SLICE)) + 1):
+            n = many[part]
+            seed = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            passage, place = self.passage[seed], self.place[seed]
+            band = (np.repeat(at[part], n) - place) // self.slack[passage]
+            found.append(np.unique((passage * bands + band) * PASSAGE_WORDS + place))
+        seeds = np.unique(np.concatenate(found))
+        own = np.unique(seeds // PASSAGE_WORDS)
+        with_next = np.unique(np.concatenate([seeds, seeds - PASSAGE_WORDS]))
+        places, count = np.unique(with_next // PASSAGE_WORDS, return_counts=True)
+        places = places[(count >= self.agreeing[places // bands]) & np.isin(places, own, assume_unique=True)]
+        passage, band = places // bands, places % bands
+        begin = band * self.slack[passage]
+        firsts = words.offsets[:-1] + np.arange(1, len(words.offsets)) * _GAP
+        text = np.searchsorted(firsts - _GAP // 2, begin, "right") - 1
+        return passage, text, begin - self.slack[passage] - (text + 1) * _GAP
+
+    def copies(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item, similarity, start, end) of the best copy of every item in every text, in characters."""
         for row, data, offsets in text_chunks(texts):
             words = Words(data, offsets, letters_only=True)
-            at, text, first = self.hits(words)
-            many = np.searchsorted(self.runs, self.runs[first], "right") - first if len(at) else first
-            seed = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-            passage = self.passage[seed]
-            # seeds of one copy agree on where the passage would begin, up to added and missing words
-            slack = np.maximum(self.lengths[passage] // 2, 1)
-            begin = (np.repeat(at, many) - self.place[seed]) // slack
-            places = np.unique(np.stack([passage, np.repeat(text, many), begin], axis=1), axis=0)
+            places = np.stack(self.candidates(words), axis=1)
             places = places[np.argsort(self.lengths[places[:, 0]], kind="stable")]
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             for k in range(0, len(places), 512):
-                for t, p, share, a, b in self._scored(words, *places[k : k + 512].T, least):
+                for t, p, share, a, b in self._scored(words, *places[k : k + 512].T):
                     key = (t, int(self.item[p]))
                     best[key] = max(best.get(key, (0.0, 0, 0)), (share, -a, b))
             for (t, item), (share, a, b) in sorted(best.items()):
@@ -149,9 +187,8 @@ class Items:
                 start, end = words.starts[-a] - offsets[t], words.ends[b] - offsets[t]
                 yield row + t, item, share, *(int(np.count_nonzero((own[:x] & 0xC0) != 0x80)) for x in (start, end))
 
-    def _scored(self, words: Words, passage, text, begin, least: float) -> Iterator[tuple[int, int, float, int, int]]:
-        length = self.lengths[passage]
-        slack = np.maximum(length // 2, 1)
+    def _scored(self, words: Words, passage, text, start) -> Iterator[tuple[int, int, float, int, int]]:
+        length, slack = self.lengths[passage], self.slack[passage]
         width = int((length + 3 * slack).max())
 
         def region(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -159,9 +196,9 @@ class Items:
             inside = (place >= words.offsets[text][:, None]) & (place < stop[:, None])
             return np.where(inside, words.hashes[np.clip(place, 0, len(words.hashes) - 1)], _NO_TEXT_WORD)
 
-        start, items = (begin - 1) * slack, self.words[passage][:, : int(length.max())]
+        items = self.words[passage][:, : int(length.max())]
         score, last = align(items, region(start, np.minimum(start + length + 3 * slack, words.offsets[text + 1])))
-        copied = np.flatnonzero((score >= least * length) & (score >= np.minimum(length, LEAST_WORDS)))
+        copied = np.flatnonzero(score >= self.needed[passage])
         if not len(copied):
             return
         passage, text, length, score, end = passage[copied], text[copied], length[copied], score[copied], (start + last)[copied]
@@ -170,7 +207,7 @@ class Items:
         yield from zip(text.tolist(), passage.tolist(), (score / length).tolist(), (end - back).tolist(), end.tolist())
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, least: float) -> Iterator[Items]:
     """The test items in blocks of about ``BLOCK_BYTES``, of which the driver holds one at a time."""
     kind = pa.int64() if isinstance(benchmark.schema["item_id"].dataType, T.IntegralType) else pa.string()
     ids, texts, size = [], [], 0
@@ -179,22 +216,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         texts.append(item.text)
         size += len(item.text.encode())
         if size >= BLOCK_BYTES:
-            yield Items(pa.array(ids, kind), pa.array(texts, pa.string()))
+            yield Items(pa.array(ids, kind), pa.array(texts, pa.string()), least)
             ids, texts, size = [], [], 0
     if texts:
-        yield Items(pa.array(ids, kind), pa.array(texts, pa.string()))
+        yield Items(pa.array(ids, kind), pa.array(texts, pa.string()), least)
 
 
-def _seeded_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
+def _seeded_blocks(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[Items]:
     """Blocks with their seeds, for which each block's runs are counted over all documents."""
-    for items in _blocks(benchmark):
+    for items in _blocks(benchmark, least):
 
         def count(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(len(items.runs), np.int64)
             for batch in batches:
                 for _, data, offsets in text_chunks(batch.column("text")):
                     _, text, first = items.hits(Words(data, offsets, letters_only=True))
-                    first = np.unique(np.stack([text, first]), axis=1)[1]
+                    first = np.unique(text * len(seen) + first) % max(1, len(seen))
                     seen += np.bincount(first, minlength=len(seen))
             some = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array(items.runs[some].view(np.int64)), pa.array(seen[some])], ["run", "n"])
@@ -224,7 +261,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
     def search(items: Items) -> DataFrame:
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(items.copies(batch.column("text"), least))
+                found = list(items.copies(batch.column("text")))
                 text, item, *values = map(list, zip(*found)) if found else [[]] * 5
                 columns = [batch.column("doc_id").take(pa.array(text, pa.int64())), items.ids.take(pa.array(item, pa.int64()))]
                 columns += [pa.array(v, kind) for v, kind in zip(values, (pa.float64(), pa.int64(), pa.int64()))]
@@ -232,19 +269,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
 
         return docs.select("doc_id", "text").mapInArrow(copies, schema)
 
-    found = [search(items) for items in _seeded_blocks(docs, benchmark)]
+    found = [search(items) for items in _seeded_blocks(docs, benchmark, least)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
     kept = docs
-    for items in _seeded_blocks(docs, benchmark):
+    for items in _seeded_blocks(docs, benchmark, least):
 
         def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                keep[[c[0] for c in items.copies(batch.column("text"), least)]] = False
+                keep[[c[0] for c in items.copies(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))
 
         kept = kept.mapInArrow(clean, docs.schema)

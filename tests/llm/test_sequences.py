@@ -133,6 +133,40 @@ def test_whole_and_edited_copies_are_found_in_place(leaks, odd_documents, no_doc
     assert find_leaks(no_documents, benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_every_sixth_word_changed_are_found(spark):
+    """Invented items, of which one document holds a whole copy and others edited ones."""
+    items = [[f"w{n}x{k}" for k in range(n)] for n in (15, 30, 60)]
+    changes = [lambda k, w: w, lambda k, w: "other" if k % 6 == 5 else w, lambda k, w: "other" if k % 5 == 4 else w]
+    docs = [" ".join(["before"] * 9 + [change(k, w) for k, w in enumerate(words)] + ["after"] * 9) for words in items for change in changes]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(d, d // 3) for d in range(9)}
+    assert without_leaks(docs, benchmark).count() == 0
+
+
+@pytest.mark.parametrize("least", [0.5, 0.7])
+def test_no_copy_is_lost_before_alignment(spark, least):
+    """Invented items of few different words, and copies with words changed, added and left out at random."""
+    rng = random.Random(12)
+    word = lambda: f"w{int(rng.random() ** 2 * 60)}"
+    items = [[word() for _ in range(rng.randint(3, 40))] for _ in range(25)]
+    docs = []
+    for k in range(250):
+        words, edits = items[k % len(items)], rng.choice([0.1, 0.2, 0.3])
+        copy = [x for w in words for x in rng.choice([[w, word()], [word()], []] if rng.random() < edits else [[w]])]
+        if k % 10 == 0:  # a word added after every second one
+            copy = [x for i, w in enumerate(words) for x in ([w, "added"] if i % 2 else [w])]
+        docs.append([word() for _ in range(rng.randint(0, 30))] + copy + [word() for _ in range(rng.randint(0, 30))])
+    want = {}
+    for d, text in enumerate(docs):
+        for k, words in enumerate(items):
+            score = plain_alignment(words, text)
+            if score >= max(least * len(words), min(len(words), 8)):
+                want[d, k] = score / len(words)
+    frames = [spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], f"{name} bigint, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    assert {(r.doc_id, r.item_id): r.similarity for r in find_leaks(*frames, least).collect()} == want
+
+
 def test_dataset_documents_that_hold_items_are_found(spark, small_dir, documents):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
     texts = {r.item_id: r.text for r in items.collect()}
