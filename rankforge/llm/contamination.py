@@ -91,7 +91,7 @@ class Items:
         self.ids = ids
         rows, item = [], []
         for row, data, offsets in text_chunks(texts):
-            words = Words(data, offsets, letters_only=True)
+            words = Words(data, offsets, letters_only=True, all_scripts=True)
             for k, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
                 if b - a >= LEAST_ITEM_WORDS:
                     parts = np.array_split(words.hashes[a:b], -(-(b - a) // PASSAGE_WORDS))
@@ -174,7 +174,7 @@ class Items:
     def copies(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item, similarity, start, end) of the best copy of every item in every text, in characters."""
         for row, data, offsets in text_chunks(texts):
-            words = Words(data, offsets, letters_only=True)
+            words = Words(data, offsets, letters_only=True, all_scripts=True)
             places = np.stack(self.candidates(words), axis=1)
             places = places[np.argsort(self.lengths[places[:, 0]], kind="stable")]
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
@@ -230,7 +230,7 @@ def _seeded_blocks(docs: DataFrame, benchmark: DataFrame, least: float) -> Itera
             seen = np.zeros(len(items.runs), np.int64)
             for batch in batches:
                 for _, data, offsets in text_chunks(batch.column("text")):
-                    _, text, first = items.hits(Words(data, offsets, letters_only=True))
+                    _, text, first = items.hits(Words(data, offsets, letters_only=True, all_scripts=True))
                     first = np.unique(text * len(seen) + first) % max(1, len(seen))
                     seen += np.bincount(first, minlength=len(seen))
             some = np.flatnonzero(seen)
@@ -245,7 +245,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
     """Find test items that documents hold, whole or edited.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``; other columns
-    are ignored. Words are runs of letters and digits in any case.
+    are ignored. Words are runs of letters and digits in any case; in scripts without blanks between words,
+    such as Chinese, Japanese and Thai, each letter counts as a word.
 
     Returns one row for each document and item with a copy: doc_id, item_id, similarity (``least`` to 1:
     the alignment's score against that of a whole copy) and start and end of the best copy in

@@ -5,7 +5,9 @@ A word's hash depends on its bytes alone, so it is the same in every task and on
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,37 @@ _lower = np.arange(256, dtype=np.uint8)
 _lower[0x41:0x5B] += 0x20
 
 
+#: First and last code points of letters in scripts that put no blanks between words.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x312F),
+    (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+)
+_LETTER, _MARK, _WORD = range(3)
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """By code point up to 0x20000, which stands for all from there on: part of a word, between words, or a word."""
+    kinds = np.full(0x20001, _LETTER, np.uint8)
+    kinds[-1] = _WORD  # the planes of rare Chinese characters
+    for first, last in UNSPACED:
+        kinds[first : last + 1] = _WORD
+    kinds[[c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] in "PSZ"]] = _MARK
+    return kinds
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte, byte after the last, kind) of every character of several bytes in UTF-8."""
+    start = np.flatnonzero(data >= 0xC0)
+    lead = data[start].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[start[more] + k] & 0x3F
+    return start, start + size, _character_kinds()[np.minimum(code, 0x20000)]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value (a finalizer of multiply and xor-shift steps)."""
     x = x ^ (x >> np.uint64(33))
@@ -66,8 +99,12 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 class Words:
     """The words of a run of texts: ``hashes`` of each, ``offsets`` of each text's first word."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, letters_only: bool = False):
-        """Lower-cases A-Z. With ``letters_only`` a word is a run of letters and digits, else of non-blanks."""
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, letters_only: bool = False, all_scripts: bool = False):
+        """Lower-cases A-Z. With ``letters_only`` a word is a run of letters and digits, else of non-blanks.
+
+        With ``all_scripts`` too, marks and blanks outside ASCII part words as well, and each letter of a script
+        without blanks between words is a word. Otherwise all characters outside ASCII are letters.
+        """
         data = _lower[data]
         if letters_only and len(data):
             # capital letters of the Latin-1 range, as UTF-8 writes them
@@ -76,8 +113,16 @@ class Words:
         inside = (_is_letter if letters_only else _is_text)[data]
         before = np.zeros(len(data), bool)
         after = np.zeros(len(data), bool)
+        if all_scripts:
+            start, end, kind = _wide_characters(data)
+            for k in range(4):
+                inside[(start + k)[(kind == _MARK) & (start + k < end)]] = False
         before[1:] = inside[:-1]
         after[:-1] = inside[1:]
+        if all_scripts:
+            edges = np.concatenate([start[kind == _WORD], end[kind == _WORD]])
+            before[edges[edges < len(data)]] = False
+            after[edges[edges > 0] - 1] = False
         before[offsets[:-1][offsets[:-1] < len(data)]] = False
         after[offsets[1:][offsets[1:] > 0] - 1] = False
         self.starts = np.flatnonzero(inside & ~before)

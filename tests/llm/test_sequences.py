@@ -167,6 +167,17 @@ def test_no_copy_is_lost_before_alignment(spark, least):
     assert {(r.doc_id, r.item_id): r.similarity for r in find_leaks(*frames, least).collect()} == want
 
 
+def test_copies_in_scripts_without_blanks_are_found(spark):
+    """Invented questions, and the same among other text with another mark or one letter changed."""
+    items = ["光在真空中的速度是多少？请选择正确答案。", "日本で一番高い山はどこですか。", "เมืองหลวงของประเทศไทยคืออะไร", "What’s the “largest” planet — by mass — of all?"]
+    copies = [items[0].replace("？", "，").replace("正", "准"), items[1], items[2], "What's the largest planet, by mass, of all?"]
+    docs = [(k, f"前文说明。{c}以下无关") for k, c in enumerate(copies)] + [(9, "这里没有任何题目，只有别的内容和一些说明文字。")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(4)}
+    assert all(r.start == 5 for r in found)
+
+
 def test_dataset_documents_that_hold_items_are_found(spark, small_dir, documents):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
     texts = {r.item_id: r.text for r in items.collect()}
