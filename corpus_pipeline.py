@@ -31,9 +31,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are alike by 80 % or more."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group whose five-word shingles are alike by 80 % or more.
+
+    Where rows share a doc_id, each is judged by its own text.
+    """
+    key = F.col("doc_id")
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = F.when(key.isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    dropped = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, key == F.col("dropped"), "left_anti")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

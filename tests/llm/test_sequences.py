@@ -185,6 +185,16 @@ def test_dataset_documents_that_hold_items_are_found(spark, small_dir, documents
     assert want <= {(r.doc_id, r.item_id) for r in find_leaks(documents, items).collect()}
 
 
+def test_near_copies_are_dropped_by_their_own_text(spark):
+    """Invented rows, of which two share a doc_id and one of these is a near copy of an earlier document."""
+    text, other = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    rows = [(1, text), (2, text + " end"), (2, other), (3, other + " end"), (None, text + " more"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[k] for k in (0, 2, 4, 5)}
+
+
 def test_pipeline_stages(spark, small_dir, documents, odd_documents, no_documents):
     sequences = corpus_pipeline.run(spark, small_dir)
     assert 0 < sequences.select("doc_id").distinct().count() < documents.count()
