@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankforge.llm.centroids import cluster_vectors
 from rankforge.llm.contamination import find_leaks
 from rankforge.llm.exact_duplicates import DigestIndex, deduplicate
+from rankforge.llm.infilling import fill_in_middle, restored
+from rankforge.llm.mixing import document_sizes, source_cuts, take
 from rankforge.llm.near_duplicates import near_duplicates
 from rankforge.llm.packing import pack
 from rankforge.llm.personal_data import find_personal_data, train_tagger
@@ -102,3 +105,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of power-of-two length, with a checksum in place of the ids."""
     pieces = pack(read(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+#: Weights of the sources in the order of their names, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that has as many words as all documents, its sources in set proportions."""
+    docs = read(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row per source
+    weights = docs.select("source").distinct().select("source", F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)].alias("weight"))
+    sizes = document_sizes(docs)
+    return take(sizes, source_cuts(sizes, weights)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, by exact k-means with eight centroids."""
+    return cluster_vectors(read(spark, folder, "embeddings"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, by its digest and that of the text rebuilt from it."""
+    texts = fill_in_middle(read(spark, folder, "documents"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored("form", "output"), 256).alias("restored_sha256")
+    )
