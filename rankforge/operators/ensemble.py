@@ -107,15 +107,9 @@ def ensembles_from_nodes(nodes: DataFrame, max_nodes: int = 2_000_000) -> dict[s
 
 
 def score_models(features: DataFrame, ensembles: dict[str, Ensemble], keys: list[str]) -> DataFrame:
-    """One row per (model, input row): ``model``, keys and ``score``."""
-    parts = []
-    for name in sorted(ensembles):
-        scored = ensembles[name].score(features, "score")
-        parts.append(scored.select(F.lit(name).alias("model"), *keys, "score"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (model, input row): ``model``, keys and ``score``. The features are computed once for all models."""
+    scores = [F.struct(F.lit(name).alias("model"), ensembles[name].score_expression().alias("score")) for name in sorted(ensembles)]
+    return features.select(*keys, F.explode(F.array(*scores)).alias("_s")).select("_s.model", *keys, "_s.score")
 
 
 def feature_importance(nodes: DataFrame, feature_names: list[str] = ALL_FEATURES) -> DataFrame:

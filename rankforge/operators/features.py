@@ -4,7 +4,9 @@ Plan shape (all lazy, left joins only, one output row per input row):
 
 1. Per distinct query text: its distinct terms with counts and the four
    idf values, its bigrams and its TF-IDF norm. This table is small (one
-   row per query text) and is broadcast when its measured size allows.
+   row per query text); Spark broadcasts it while it is below the
+   session's threshold, and beyond that splits the partitions of a query that
+   holds many pairs.
 2. Per pair row: title and body are tokenized once; for each distinct
    query term its frequency in title and body is computed inside the row,
    which yields the three BM25 scores, exact-match fractions, IDF overlap

@@ -1,7 +1,6 @@
 """Evaluation jobs: ranked lists from ranker runs, per-query metrics, summaries, lifts.
 
-A run's scores are ranked per (run, query) with the skew-safe ranking, then
-every metric comes from one aggregation per list.
+Metrics need only each list's best rows and counts by grade; ``ranked_labels`` alone ranks every row.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from rankforge.operators.metrics import (
     evaluate_scores, list_metrics, ndcg_at_cutoffs as ndcg_cutoffs, summarize, with_lift,
 )
 from rankforge.operators.ranking import rank_within_groups
-from rankforge.plans.common import clean, split_pairs, train_model
+from rankforge.plans.common import all_pairs_model, clean, split_pairs, train_model
 from rankforge.plans.pair_jobs import CLEAN_PAIRS_CTE, SPLIT_SQL_EXPR
 from rankforge.plans.sql_blocks import FEATURE_MATRIX_CTE, list_summary_cte, tree_walk_cte
-from rankforge.plans.text_jobs import ALL_PAIRS_TEXT_FEATURES_CTE
+from rankforge.plans.text_jobs import ALL_PAIRS_TEXT_FEATURES_CTE, BM25Baseline, graded_by_bm25
 from rankforge.schema import ALL_FEATURES
 from rankforge.sources.tables import read_table
 
@@ -29,8 +28,8 @@ LIST = ["run", "query_id"]
 BASELINE_RUN = "bm25_prod"
 
 
-def ranked_run_labels(runs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Runs' scores joined to graded clean pairs and ranked per (run, query).
+def graded_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Runs' scores joined to graded clean pairs: run, query_id, doc_id, score, relevance.
 
     NaN and null scores are dropped; a pair scored twice in a run keeps its
     highest score; pairs that are not clean pairs are dropped.
@@ -39,11 +38,19 @@ def ranked_run_labels(runs: DataFrame, pairs: DataFrame) -> DataFrame:
         nan_to_null(runs, ["score"]).where(F.col("score").isNotNull())
         .groupBy("run", "query_id", "doc_id").agg(F.max("score").alias("score"))
     )
-    graded = scores.join(pairs.select(*KEY, "relevance"), KEY, "inner")
-    return rank_within_groups(graded, LIST, [F.col("score").desc(), F.col("doc_id").asc()]) \
+    return scores.join(pairs.select(*KEY, "relevance"), KEY, "inner").select("run", *KEY, "score", "relevance")
+
+
+def ranked_run_labels(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``graded_runs`` with every row's rank in its (run, query)."""
+    return rank_within_groups(graded_runs(runs, pairs), LIST, [F.col("score").desc(), F.col("doc_id").asc()]) \
         .select("run", "query_id", "doc_id", "score", "relevance", "rank")
 
 
+def _graded_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return graded_runs(read_table(spark, folder, "ranker_runs"), clean(spark, folder))
+
+
 def ranked_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each ranker run's scored clean pairs, ranked per query (ties by doc_id)."""
     return ranked_run_labels(read_table(spark, folder, "ranker_runs"), clean(spark, folder))
@@ -51,11 +58,11 @@ def ranked_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def per_query_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics at 10 for every run and query."""
-    return list_metrics(ranked_labels(spark, folder), LIST, k=K)
+    return list_metrics(_graded_runs(spark, folder), LIST, k=K)
 
 
 def _metric(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return per_query_metrics(spark, folder).select(*LIST, name)
+    return list_metrics(_graded_runs(spark, folder), LIST, k=K, first_hits=name == "rr").select(*LIST, name)
 
 
 def dcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +102,7 @@ def metric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ndcg_at_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Mean NDCG at 1, 3, 5 and 10 per run."""
-    return ndcg_cutoffs(ranked_labels(spark, folder), LIST, CUTOFFS, "run")
+    return ndcg_cutoffs(_graded_runs(spark, folder), LIST, CUTOFFS, "run")
 
 
 def ranker_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +112,8 @@ def ranker_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def bm25_eval_report(spark: SparkSession, folder: str) -> DataFrame:
     """How well full-text BM25 (fitted on all clean pairs) ranks every judged query."""
-    from rankforge.plans.text_jobs import rank_by_bm25
-    from rankforge.plans.common import all_pairs_model
-
-    ranked = rank_by_bm25(clean(spark, folder), all_pairs_model(spark, folder).stats)
-    ranked = ranked.withColumn("_model", F.lit("BM25"))
-    return summarize(list_metrics(ranked, ["_model", "query_id"], k=K), "_model", K)
+    scored = graded_by_bm25(clean(spark, folder), all_pairs_model(spark, folder).stats)
+    return evaluate_scores(scored.withColumnRenamed("bm25_score", "score"), None, "BM25", K)
 
 
 def test_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +145,6 @@ def full_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     feats = test_features(spark, folder)
     ens = ensembles_from_nodes(read_table(spark, folder, "ranker_nodes"))
     ltr = score_models(feats, {"LambdaMART": ens["ltr_main"]}, KEY + ["relevance"])
-    from rankforge.plans.text_jobs import BM25Baseline
-
     test = split_pairs(spark, folder, "test")
     bm25 = (
         BM25Baseline(train_model(spark, folder).stats).predict_scores(test)

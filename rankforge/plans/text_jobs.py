@@ -72,13 +72,17 @@ def bm25_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats.select(*KEY, "bm25_title", "bm25_body", "bm25_full")
 
 
-def rank_by_bm25(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
-    """Pairs with their rounded full-text BM25 and rank within the query (ties by doc_id)."""
+def graded_by_bm25(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
+    """Pairs with their rounded full-text BM25 and grade."""
     feats = text_match_features(pairs, stats, cosine=False).select(
         *KEY, F.round("bm25_full", SCORE_DIGITS).alias("bm25_score"))
-    scored = feats.join(pairs.select(*KEY, "relevance"), KEY)
+    return feats.join(pairs.select(*KEY, "relevance"), KEY)
+
+
+def rank_by_bm25(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
+    """Pairs with their rounded full-text BM25 and rank within the query (ties by doc_id)."""
     return rank_within_groups(
-        scored, ["query_id"], [F.col("bm25_score").desc(), F.col("doc_id").asc()]
+        graded_by_bm25(pairs, stats), ["query_id"], [F.col("bm25_score").desc(), F.col("doc_id").asc()]
     ).select(*KEY, "bm25_score", "relevance", "rank")
 
 
