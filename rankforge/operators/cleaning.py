@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rankforge.schema import PAIR_DOUBLES, PAIR_NAMES
 from rankforge.session import scratch_path
+from rankforge.sources.outputs import publish
 
 
 def _c(c):
@@ -28,6 +29,7 @@ def _c(c):
 MIN_GRADE = 0
 MAX_GRADE = 4
 KEY = ["query_id", "doc_id"]
+OUTCOMES = ("clean", "bad_grade", "conflict")
 
 
 def nan_to_null(df: DataFrame, columns: list[str] = PAIR_DOUBLES) -> DataFrame:
@@ -68,23 +70,14 @@ def quarantine_pairs(raw: DataFrame) -> DataFrame:
     )
 
 
-def publish_clean_pairs(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean table and the quarantine table, replacing earlier output.
+def publish_clean_pairs(raw: DataFrame, place: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the clean table and the quarantine table at ``place``; returns both as written.
 
-    The tagged rows are computed once and written once, partitioned by
-    outcome, to a staging folder next to ``clean_path``; the two tables are
-    then written from it. A rerun after a stop rewrites both in full, so
-    exactly one complete copy remains.
+    Rows are cleaned once. Clean pairs and each reason of rejection lie in folders of their own.
     """
-    spark = raw.sparkSession
-    staging = f"{clean_path.rstrip('/')}__staging"
-    tag_pairs(raw).write.mode("overwrite").partitionBy("outcome").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.where(F.col("outcome") == "clean").select(*PAIR_NAMES)
-     .write.mode("overwrite").parquet(clean_path))
-    (staged.where(F.col("outcome") != "clean")
-     .select(*PAIR_NAMES, F.col("outcome").alias("reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    tagged = publish(tag_pairs(raw), place, by="outcome", parts=OUTCOMES)
+    clean = tagged.where(F.col("outcome") == "clean").select(*PAIR_NAMES)
+    return clean, tagged.where(F.col("outcome") != "clean").select(*PAIR_NAMES, F.col("outcome").alias("reason"))
 
 
 _STAGED: dict[tuple[str, str], str] = {}

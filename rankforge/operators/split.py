@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankforge.sources.outputs import publish
+
+
 def _c(c):
     """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 
 SEED = 42
+SPLITS = ("train", "validation", "test")
 VAL_FRAC = 0.10
 TEST_FRAC = 0.10
 
@@ -48,6 +52,6 @@ def split_frame(pairs: DataFrame, name: str, seed: int = SEED, val_frac: float =
     return pairs.where(split_of(F.col("query_id"), seed, val_frac, test_frac) == name)
 
 
-def write_splits(pairs: DataFrame, path: str, seed: int = SEED) -> None:
-    """Write the pairs partitioned by split, replacing earlier output."""
-    with_split(pairs, seed).write.mode("overwrite").partitionBy("split").parquet(path)
+def write_splits(pairs: DataFrame, place: str, seed: int = SEED) -> DataFrame:
+    """Replace the table at ``place`` by the pairs with their split, one folder for each; returns it."""
+    return publish(with_split(pairs, seed), place, by="split", parts=SPLITS)

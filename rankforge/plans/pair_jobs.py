@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.text import bigrams, full_text as full_text_col, tokens
 from rankforge.operators import cleaning
-from rankforge.operators.split import split_of
+from rankforge.operators.split import split_of, write_splits
 from rankforge.plans.common import clean, raw_pairs
-from rankforge.schema import PAIR_NAMES, PAIR_SCHEMA
-from rankforge.session import apply_recommended_conf, scratch_path
+from rankforge.schema import PAIR_NAMES
+from rankforge.session import apply_recommended_conf
+from rankforge.sources.outputs import output_place, publish
 
 MAX_ROWS_PER_FILE = 100_000
 GRADES = [0, 1, 2, 3, 4]
 
 
 def clean_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean pair table: NaN as null, repeats collapsed, bad and conflicting rows removed."""
+    """Publish the clean pair table (NaN as null, repeats collapsed, bad and conflicting rows set aside) and return it.
+
+    The rejected rows go to a quarantine table beside it.
+    """
     apply_recommended_conf(spark)
-    return cleaning.clean_pairs(raw_pairs(spark, folder))
+    return cleaning.publish_clean_pairs(raw_pairs(spark, folder), output_place(spark, folder, "clean-pairs"))[0]
 
 
 def quarantine_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +36,8 @@ def quarantine_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean pair with its split: train, validation or test by a seeded hash of query_id."""
-    return clean(spark, folder).select("query_id", "doc_id", split_of(F.col("query_id")).alias("split"))
+    """Publish the train, validation and test pairs, dealt by a seeded hash of query_id; returns each pair's split."""
+    return write_splits(clean(spark, folder), output_place(spark, folder, "splits")).select("query_id", "doc_id", "split")
 
 
 def split_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,21 +92,19 @@ def query_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     return q.select("query", bigrams(tokens("query")).alias("bigrams"))
 
 
-def write_pair_files(pairs: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
-    """Write pairs as Parquet files of at most ``max_rows`` rows, replacing the folder."""
-    pairs.select(*PAIR_NAMES).write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
+def write_pair_files(pairs: DataFrame, place: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Replace the dataset at ``place`` by the pairs, in Parquet files of at most ``max_rows`` rows; returns it."""
+    return publish(pairs.select(*PAIR_NAMES), place, max_rows_per_file=max_rows)
 
 
-def manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One manifest row for a written pair folder; counts files from the scan's file metadata."""
-    df = spark.read.schema(PAIR_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(path)
-    files = df.select(F.col("_metadata.file_path").alias("f"))
-    stats = df.agg(
+def manifest(written: DataFrame) -> DataFrame:
+    """One manifest row for a written pair dataset; files are counted from the scan's metadata."""
+    n_files = written.select("_metadata.file_path").distinct().count()
+    stats = written.agg(
         F.count(F.lit(1)).alias("num_pairs"),
         F.count_distinct("query_id").alias("num_queries"),
         F.count_distinct("doc_id").alias("num_docs"),
     )
-    n_files = files.distinct().count()
     return stats.select(
         "num_pairs", "num_queries", "num_docs",
         F.lit(n_files).cast("long").alias("num_chunks"),
@@ -110,25 +112,17 @@ def manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Compute the manifest of a written pair folder and store it as JSON beside the files."""
-    m = manifest(spark, path)
-    m.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/_manifest")
-    return m
-
-
 def write_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean pairs in files of at most 100,000 rows and read the folder back."""
-    out = scratch_path(spark, "pairs")
-    write_pair_files(clean(spark, folder), out)
-    return spark.read.schema(PAIR_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(out)
+    """Write the clean pairs in files of at most 100,000 rows and read the dataset back."""
+    return write_pair_files(clean(spark, folder), output_place(spark, folder, "pairs"))
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean pairs, then record and store the manifest of that folder."""
-    out = scratch_path(spark, "pairs")
-    write_pair_files(clean(spark, folder), out)
-    return write_manifest(spark, out)
+    """Write the clean pairs, then record the dataset's manifest as JSON beside the files."""
+    place = output_place(spark, folder, "pairs-with-manifest")
+    found = manifest(write_pair_files(clean(spark, folder), place))
+    found.coalesce(1).write.mode("overwrite").json(f"{place}/_manifest")
+    return found
 
 
 # Reference SQL (DuckDB) for the jobs above, over tables registered as views

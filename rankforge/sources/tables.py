@@ -65,15 +65,25 @@ def read_pair_chunks(spark: SparkSession, folder: str, max_chunks: int | None =
     return spark.read.schema(PAIR_SCHEMA).parquet(*chosen)
 
 
-def table_version(spark: SparkSession, folder: str, table: str) -> str:
-    """A digest of the names, sizes and change times of a table's files; it differs once the data does."""
+def _table_files(spark: SparkSession, folder: str, table: str) -> list[tuple]:
+    """Change time, name and size of each of a table's files, oldest first."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
     files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
     found = []
     while files.hasNext():
         status = files.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+        found.append((status.getModificationTime(), status.getPath().toString(), status.getLen()))
+    return sorted(found)
+
+
+def table_version(spark: SparkSession, folder: str, table: str) -> str:
+    """A digest of the names, sizes and change times of a table's files; it differs once the data does."""
+    return hashlib.sha256(repr(_table_files(spark, folder, table)).encode()).hexdigest()
+
+
+def delivery_name(spark: SparkSession, folder: str, table: str) -> str:
+    """A digest of a table's oldest file: it stays while files are added, and changes when the table is replaced."""
+    return hashlib.sha256(repr(_table_files(spark, folder, table)[:1]).encode()).hexdigest()[:12]
 
 
 def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:

@@ -18,8 +18,9 @@ from rankforge.operators.features import FeatureModel
 from rankforge.operators.rerank import rerank_top_k
 from rankforge.plans.common import train_model
 from rankforge.schema import CANDIDATE_SCHEMA
-from rankforge.session import apply_recommended_conf, scratch_path
-from rankforge.sources.tables import read_table
+from rankforge.session import apply_recommended_conf
+from rankforge.sources.outputs import output_place
+from rankforge.sources.tables import delivery_name, read_table, table_path
 from rankforge.streaming.keyed_state import VersionedTables, distinct_rows_by_key
 
 SERVING_MODEL = "ltr_main"
@@ -60,13 +61,15 @@ def run_rerank(spark: SparkSession, landing: str, state_root: str, checkpoint: s
 
 
 def rerank_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream a dataset folder's candidate files through the re-ranker; return the final results."""
+    """Stream a dataset folder's candidate files through the re-ranker; return the results so far.
+
+    Progress and results lie in a fixed place, so a further run reads only what has landed since.
+    """
     apply_recommended_conf(spark)
     ens = ensembles_from_nodes(read_table(spark, folder, "ranker_nodes"))[SERVING_MODEL]
     requests = read_table(spark, folder, "rerank_requests")
-    root = scratch_path(spark, "rerank-stream")
-    query, sink = run_rerank(spark, folder, f"{root}/state", f"{root}/checkpoint",
-                                requests, train_model(spark, folder), ens,
-                                pattern="rerank_candidates*.parquet")
+    root = output_place(spark, folder, f"rerank-stream/{delivery_name(spark, folder, 'rerank_candidates')}")
+    query, sink = run_rerank(spark, table_path(folder, "rerank_candidates"), f"{root}/state", f"{root}/checkpoint",
+                                requests, train_model(spark, folder), ens)
     query.awaitTermination()
     return sink.current(spark, "results")

@@ -38,6 +38,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+        .config("spark.rankforge.output.dir", tempfile.mkdtemp(prefix="outputs-"))
     )
     session = session_builder(builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
