@@ -47,13 +47,16 @@ def dwell_norm(dwell: Column, query_max_dwell: Column) -> Column:
     return dwell / divisor
 
 
+def display_position(avg_position: Column | str = "avg_position") -> Column:
+    """The position rounded half to even and clamped to 1..10; null stays null."""
+    rounded = F.bround(_c(avg_position), 0)
+    return F.when(rounded < 1, 1.0).when(rounded > 10, 10.0).otherwise(rounded).cast("int")
+
+
 def position_propensity(avg_position: Column | str = "avg_position") -> Column:
-    """Propensity of the position rounded half to even and clamped to 1..10."""
-    avg_position = _c(avg_position)
-    rounded = F.bround(avg_position, 0)
-    clamped = F.when(rounded < 1, 1.0).when(rounded > 10, 10.0).otherwise(rounded)
+    """Propensity of the display position."""
     table = F.array(*[F.lit(p) for p in POSITION_PROPENSITY])
-    return F.when(avg_position.isNotNull(), F.element_at(table, clamped.cast("int")))
+    return F.when(_c(avg_position).isNotNull(), F.element_at(table, display_position(avg_position)))
 
 
 def ctr_position_adj(ctr: Column | str = "ctr", avg_position: Column | str = "avg_position") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankforge.schema import (
-    CANDIDATE_SCHEMA, NODE_SCHEMA, PAIR_SCHEMA, REQUEST_SCHEMA, RUN_SCHEMA,
+    CANDIDATE_SCHEMA, DOC_COLUMNS, NODE_SCHEMA, PAIR_SCHEMA, REQUEST_SCHEMA, RUN_SCHEMA,
 )
 
 SCHEMAS = {
@@ -89,24 +89,20 @@ def delivery_name(spark: SparkSession, folder: str, table: str) -> str:
 def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Candidates from JSON files that each hold one request's array of candidate objects.
 
-    Each file is one request: ``request_id`` is the file name without its
-    extension, and ``position`` is the 0-based index of the object in the
+    Each file is one request: ``request_id`` is the name of its folder where folders are called
+    ``request_id=...``, else the file name without its extension. ``position`` is the 0-based index of the object in the
     array, so input order survives (a plain JSON read would lose it). Fields
     follow the candidate schema; a missing field reads as null, which
     ``candidate_defaults`` then fills. ``received_at`` is the file's change time. A file is parsed whole by one task,
     and files are spread over tasks, so many requests read in parallel.
     """
-    from rankforge.schema import DOC_COLUMNS
-
     item = T.StructType([T.StructField(n, t, True) for n, t in DOC_COLUMNS]
                         + [T.StructField("note", T.StringType(), True)])
-    raw = (
-        spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(path)
-        .select(F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_modification_time").alias("received_at"), "value")
-    )
-    items = raw.select(
-        F.regexp_replace("_file", r"\.[^.]*$", "").alias("request_id"),
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(path)
+    by_name = F.regexp_replace("_metadata.file_name", r"\.[^.]*$", "")
+    items = files.select(
+        (F.col("request_id").cast("string") if "request_id" in files.columns else by_name).alias("request_id"),
         F.posexplode(F.from_json("value", T.ArrayType(item))).alias("position", "c"),
-        "received_at",
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
     return items.select("request_id", F.col("position").cast("int"), "c.*", "received_at")
