@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.centroids import cluster_vectors
 from rankforge.llm.contamination import find_leaks
-from rankforge.llm.exact_duplicates import DigestIndex, deduplicate
+from rankforge.llm.exact_duplicates import deduplicate, single_delivery_index
 from rankforge.llm.infilling import fill_in_middle, restored
 from rankforge.llm.mixing import document_sizes, source_cuts, take
 from rankforge.llm.near_duplicates import near_duplicates
@@ -18,7 +18,6 @@ from rankforge.llm.quality import score_quality, train_quality_model
 from rankforge.llm.secrets import find_secrets, in_order
 from rankforge.llm.toxicity import score_toxicity, train_toxicity_model
 from rankforge.llm.url_filter import judge_urls, label_by_host_words, train_url_model
-from rankforge.session import scratch_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,8 +72,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document whose text is the same but for blanks, against an empty index."""
-    index = DigestIndex(spark, scratch_path(spark, "digest-index"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return deduplicate(read(spark, folder, "documents"), index)
+    docs = read(spark, folder, "documents")
+    with single_delivery_index(docs) as index:
+        return deduplicate(docs, index)
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: Column) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankforge.llm.scratch import stored
+from rankforge.llm.skew import join_groups
 from rankforge.llm.wordhash import Words, shingle_sets, text_chunks
 
 BANDS, BAND_ROWS = 32, 5
@@ -230,15 +231,15 @@ def near_duplicates(
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
-        .select("set_key", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), F.col("first.signature").alias("signature")),
+        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("rows"))
+        .select("set_key", "rows", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), F.col("first.signature").alias("signature")),
         "classes",
     )
     width = 4 * BAND_ROWS
     bands = [F.xxhash64(F.lit(k), F.substring("signature", 1 + k * width, width)) for k in range(BANDS)]
     members = classes.select("id", F.explode(F.array(*bands)).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("bucket")
-    members = stored(members.join(shared, "bucket"), "members")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("rows")).where("first != last")
+    members = stored(join_groups(members, stored(shared.drop("last"), "buckets"), "bucket", "rows"), "members")
     alike = members.select("id").distinct()
     texts = stored(docs.join(alike, docs.doc_id == alike.id, "left_semi").withColumnRenamed("doc_id", "id"), "texts")
     signatures = classes.select("id", "signature")
@@ -271,16 +272,18 @@ def near_duplicates(
             links.append(found)
             labels = connected_components(reduce(DataFrame.union, links))
 
-    first = members.groupBy("bucket").agg(F.min("id").alias("a"))
-    compare(stored(members.join(first, "bucket").where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs"))
-    live = label(members, "id", "component")
-    several = live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    live = stored(live.join(several, "bucket"), "open")
+    compare(stored(members.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "pairs"))
+    live = stored(label(members.select("id", "bucket"), "id", "component"), "labelled")
+    several = live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")).where("low != high")
+    live = stored(join_groups(live, stored(several.select("bucket", "rows"), "unsettled"), "bucket", "rows"), "open")
     if not live.isEmpty():
         compare(stored(partners_by_rare_shingles(live, texts, classes.select("id", "n"), shingle_words, threshold_percent), "pairs"))
 
-    groups = label(classes.select("set_key", "id"), "id", "component_id").select("set_key", "component_id")
-    found = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
+    groups = stored(label(classes.select("set_key", "id", "rows"), "id", "component_id").select("set_key", "component_id", "rows"), "groups")
+    grouped = F.expr("n_shingles > 0 and doc_id is not null")
+    found = join_groups(sketches.where(grouped).select("doc_id", "n_shingles", "set_key"), groups, "set_key", "rows")
+    alone = sketches.where(~grouped).select("doc_id", "n_shingles", "set_key", F.lit(None).cast(kind).alias("component_id"))
+    found = found.unionByName(alone)
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", own.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

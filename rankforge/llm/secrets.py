@@ -13,6 +13,8 @@ Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ PATTERNS = {
     "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}",
 }
 FALSE_DISMISSALS = 0.05
+#: A part between separators is tested by itself from so many characters on.
+LEAST_PART = 12
 #: Steps per factor of ten in which p-values are counted; a step's upper end stands for all in it.
 STEPS = 20
 
@@ -111,21 +115,38 @@ def in_order(spans: Column) -> Column:
     return F.transform(keyed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
+def _key_part(token: Column) -> Column:
+    """What of a candidate is tested: all of it if it fits an encoding, else without its separators, else its longest part.
+
+    Keys are written in groups or behind a name. Joined groups must be hexadecimal, as words joined so are not;
+    a part alone must have ``LEAST_PART`` characters.
+    """
+    parts = F.split(token, "[-_/+]")
+    joined = F.array_join(parts, "")
+    longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("length"), p.alias("part"))))["part"]
+    fits = reduce(Column.__or__, [token.rlike(pattern) for _, pattern, _ in ENCODINGS])
+    return F.when(fits, token).when(joined.rlike(ENCODINGS[0][1]), joined).when(F.length(longest) >= LEAST_PART, longest).otherwise("")
+
+
 def _tested(candidate: Column) -> Column:
     """A candidate with its stratum (encoding and length band) and the step of its p-value."""
-    token = candidate["token"]
-    encoding, p = F.lit(None).cast("string"), F.lit(None).cast("double")
-    for name, fits, alphabet in reversed(ENCODINGS):
-        encoding = F.when(token.rlike(fits), F.lit(name)).otherwise(encoding)
-        p = F.when(token.rlike(fits), randomness(token, alphabet)).otherwise(p)
-    band = F.floor(F.log2(F.length(token).cast("double"))).cast("string")
-    return F.struct(
-        candidate["kind"].alias("kind"),
-        candidate["start"].alias("start"),
-        candidate["end"].alias("end"),
-        F.concat(encoding, F.lit("/"), band).alias("stratum"),
-        F.floor(-F.log10(F.greatest(p, F.lit(1e-16))) * STEPS).cast("int").alias("step"),
-    )
+
+    def test(token: Column) -> Column:
+        encoding, p = F.lit(None).cast("string"), F.lit(None).cast("double")
+        for name, fits, alphabet in reversed(ENCODINGS):
+            encoding = F.when(token.rlike(fits), F.lit(name)).otherwise(encoding)
+            p = F.when(token.rlike(fits), randomness(token, alphabet)).otherwise(p)
+        band = F.floor(F.log2(F.length(token).cast("double"))).cast("string")
+        return F.struct(
+            candidate["kind"].alias("kind"),
+            candidate["start"].alias("start"),
+            candidate["end"].alias("end"),
+            F.concat(encoding, F.lit("/"), band).alias("stratum"),
+            F.floor(-F.log10(F.greatest(p, F.lit(1e-16))) * STEPS).cast("int").alias("step"),
+        )
+
+    # an array of one element binds the tested part once
+    return F.element_at(F.transform(F.array(_key_part(candidate["token"])), test), 1)
 
 
 def dismissal_steps(tested: DataFrame, share: float = FALSE_DISMISSALS) -> dict[str, int]:
@@ -148,7 +169,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row: doc_id,
     ``base`` (assignments of 6 or more characters, access keys of 20 or more, hex runs of 24 or more)
-    and ``added`` (random strings of 20 or more characters that meet no base span). Spans have kind,
+    and ``added`` (random strings of 20 or more characters that meet no base span; a run of letters in one
+    case, or of digits alone, can't be told from words and numbers and is not tested). Spans have kind,
     start and end in characters, end exclusive, and are sorted by start, then kind. A null or empty text
     has none. Repeated rows get equal spans, and an empty table gives an empty result.
     """
