@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Places that are decoded at a time.
+MOST_PLACES = 1 << 18
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -118,17 +121,40 @@ class Tagger:
                     now = rate * (1 - epoch / epochs)
                     self.w[name] -= (now * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The likeliest tag sequence of each window (Viterbi)."""
-        scores, move = self.emissions(x)[0], self.w["move"]
-        best, came = scores[0], []
-        for t in range(1, x.shape[1]):
+    def decode_sequence(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags (Viterbi) of one long sequence, given tag scores by place (place, tag).
+
+        Where tag 0 leads by more than any change of tags could make up for, it is certain. What lies between
+        such places is independent of the rest, so these stretches are decoded side by side.
+        """
+        move = self.w["move"]
+        certain = scores[:, 0] - scores[:, 1:].max(axis=1, initial=-np.inf) > 2 * (move.max() - move.min())
+        edges = np.flatnonzero(np.diff(~certain, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        tags = np.zeros(len(scores), np.int64)
+        order = np.argsort(ends - starts, kind="stable")
+        while len(order):
+            # stretches of like length, filled up with places that are surely outside
+            longest = int((ends - starts)[order[-1]])
+            alike = order[(ends - starts)[order] * 2 > longest][-max(1, MOST_PLACES // longest) :]
+            order = order[: -len(alike)]
+            at = starts[alike][:, None] + np.arange(longest)
+            inside = at < ends[alike][:, None]
+            padded = np.where(inside[:, :, None], scores[np.where(inside, at, 0)], np.where(np.arange(self.tags) == 0, 0.0, -1e9))
+            tags[at[inside]] = self._best_path(padded.transpose(1, 0, 2).astype(np.float64))[inside]
+        return tags
+
+    def _best_path(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags (sequence, step) between two places of tag 0, from scores (step, sequence, tag)."""
+        move, came = self.w["move"], []
+        best = move[0] + scores[0]
+        for now in scores[1:]:
             ways = best[:, :, None] + move
             came.append(ways.argmax(axis=1))
-            best = ways.max(axis=1) + scores[t]
-        tags = np.zeros(x.shape, np.int64)
-        tags[:, -1] = best.argmax(axis=1)
-        at = np.arange(len(x))
-        for t in range(x.shape[1] - 1, 0, -1):
+            best = ways.max(axis=1) + now
+        tags = np.zeros(scores.shape[1::-1], np.int64)
+        tags[:, -1] = (best + move[:, 0]).argmax(axis=1)
+        at = np.arange(len(tags))
+        for t in range(len(scores) - 1, 0, -1):
             tags[:, t - 1] = came[t - 1][at, tags[:, t]]
         return tags
