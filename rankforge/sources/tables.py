@@ -86,6 +86,14 @@ def delivery_name(spark: SparkSession, folder: str, table: str) -> str:
     return hashlib.sha256(repr(_table_files(spark, folder, table)[:1]).encode()).hexdigest()[:12]
 
 
+def landing_place(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """The folder in which a table's files land and the pattern of their names: its own folder, or the dataset's for a single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(folder, table), "*.parquet"
+    return folder, f"{table}*.parquet"
+
+
 def read_candidate_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """Candidates from JSON files that each hold one request's array of candidate objects.
 

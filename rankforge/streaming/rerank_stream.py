@@ -20,7 +20,7 @@ from rankforge.plans.common import train_model
 from rankforge.schema import CANDIDATE_SCHEMA
 from rankforge.session import apply_recommended_conf
 from rankforge.sources.outputs import output_place
-from rankforge.sources.tables import delivery_name, read_table, table_path
+from rankforge.sources.tables import delivery_name, landing_place, read_table
 from rankforge.streaming.keyed_state import VersionedTables, distinct_rows_by_key
 
 SERVING_MODEL = "ltr_main"
@@ -69,7 +69,8 @@ def rerank_stream(spark: SparkSession, folder: str) -> DataFrame:
     ens = ensembles_from_nodes(read_table(spark, folder, "ranker_nodes"))[SERVING_MODEL]
     requests = read_table(spark, folder, "rerank_requests")
     root = output_place(spark, folder, f"rerank-stream/{delivery_name(spark, folder, 'rerank_candidates')}")
-    query, sink = run_rerank(spark, table_path(folder, "rerank_candidates"), f"{root}/state", f"{root}/checkpoint",
-                                requests, train_model(spark, folder), ens)
+    landing, pattern = landing_place(spark, folder, "rerank_candidates")
+    query, sink = run_rerank(spark, landing, f"{root}/state", f"{root}/checkpoint",
+                                requests, train_model(spark, folder), ens, pattern=pattern)
     query.awaitTermination()
     return sink.current(spark, "results")

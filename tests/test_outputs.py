@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rankforge.plans import model_jobs, pair_jobs, rerank_jobs
 from rankforge.sources.outputs import add_version, latest_version, output_place, publish, read_published
 from rankforge.streaming.ingest import ingest_pairs_stream
+from rankforge.streaming.rerank_stream import rerank_stream
 
 
 def rows(df):
@@ -79,4 +80,10 @@ def test_a_registered_stream_resumes(spark, small_dir, tmp_path):
     assert rows(ingest_pairs_stream(spark, str(folder))) == first
     assert list(Path(output_place(spark, str(folder), "ingest")).rglob("versions/batch=*")) == batches
     pairs.where("crc32(doc_id) % 2 = 1").coalesce(1).write.mode("append").parquet(f"{folder}/judged_pairs.parquet")
-    assert rows(ingest_pairs_stream(spark, str(folder))) == rows(pair_jobs.clean_pairs(spark, small_dir))
+    want = rows(pair_jobs.clean_pairs(spark, small_dir))
+    assert rows(ingest_pairs_stream(spark, str(folder))) == want
+    assert rows(ingest_pairs_stream(spark, small_dir)) == want  # a table in a single file
+
+
+def test_the_rerank_stream_reads_a_table_in_a_single_file(spark, small_dir):
+    assert rows(rerank_stream(spark, small_dir)) == rows(rerank_jobs.rerank_results(spark, small_dir))
