@@ -15,6 +15,7 @@ from rankforge.plans.common import clean, raw_pairs
 from rankforge.schema import PAIR_NAMES
 from rankforge.session import apply_recommended_conf
 from rankforge.sources.outputs import output_place, publish
+from rankforge.sources.tables import read_pair_chunks, table_path
 
 MAX_ROWS_PER_FILE = 100_000
 GRADES = [0, 1, 2, 3, 4]
@@ -29,10 +30,13 @@ def clean_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.publish_clean_pairs(raw_pairs(spark, folder), output_place(spark, folder, "clean-pairs"))[0]
 
 
-def quarantine_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rejected rows with reason bad_grade or conflict."""
+def quarantine_pairs(spark: SparkSession, folder: str, max_chunks: int | None = None) -> DataFrame:
+    """Distinct rejected rows with reason bad_grade or conflict.
+
+    ``max_chunks`` looks only at the first files of a delivery, to judge it before it is read whole.
+    """
     apply_recommended_conf(spark)
-    return cleaning.quarantine_pairs(raw_pairs(spark, folder))
+    return cleaning.quarantine_pairs(read_pair_chunks(spark, table_path(folder, "judged_pairs"), max_chunks))
 
 
 def query_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Pair-table jobs against their DuckDB reference SQL on the smallest dataset."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
@@ -56,3 +57,17 @@ def test_a_changed_dataset_gives_new_counts_and_statistics(spark, small_dir, tmp
         assert pair_jobs.dataset_profile(spark, folder).first()[0] == count
         found.append((count, all_pairs_model(spark, folder).stats.n_terms))
     assert found[0][0] > found[1][0] and found[0][1] > found[1][1]
+
+
+def test_a_delivery_is_judged_by_its_first_chunks(spark, small_dir, tmp_path):
+    pairs = spark.read.parquet(f"{small_dir}/judged_pairs.parquet")
+    chunks = [pairs.where(f"crc32(doc_id) % 2 = {k}") for k in (0, 1)]
+    delivery = tmp_path / "judged_pairs.parquet"
+    delivery.mkdir()
+    for k, chunk in enumerate(chunks):
+        pq.write_table(chunk.toArrow(), delivery / f"chunk_{k}.parquet")
+    from rankforge.operators import cleaning
+
+    for most, rows in ((1, chunks[0]), (2, pairs), (None, pairs)):
+        assert pair_jobs.quarantine_pairs(spark, str(tmp_path), most).count() == cleaning.quarantine_pairs(rows).count()
+    assert pair_jobs.quarantine_pairs(spark, str(tmp_path), 0).count() == 0
