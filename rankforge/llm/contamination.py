@@ -1,6 +1,7 @@
 """Benchmark decontamination: word pairs find all possible copies of test items, local alignment scores them.
 
-The test items are taken in blocks of bounded size, and every block is held against all documents.
+The test items are taken in blocks of bounded size, and every block is held against all documents. What a block
+finds is written to shared storage before the next one is read, so a benchmark may be of any size.
 Within a block an item is cut into passages. Where a document holds enough of a passage's word pairs close
 together, the passage is aligned with the words around them (Smith-Waterman), so changed, added and
 missing words only lower the score.
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankforge.llm.scratch import stored
 from rankforge.llm.wordhash import Words, mix, text_chunks
 
 SEED_WORDS = 2
@@ -208,7 +210,7 @@ class Items:
 
 
 def _blocks(benchmark: DataFrame, least: float) -> Iterator[Items]:
-    """The test items in blocks of about ``BLOCK_BYTES``, of which the driver holds one at a time."""
+    """The test items in blocks of about ``BLOCK_BYTES``, read one after the other."""
     kind = pa.int64() if isinstance(benchmark.schema["item_id"].dataType, T.IntegralType) else pa.string()
     ids, texts, size = [], [], 0
     for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
@@ -270,20 +272,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
 
         return docs.select("doc_id", "text").mapInArrow(copies, schema)
 
-    found = [search(items) for items in _seeded_blocks(docs, benchmark, least)]
+    found = [stored(search(items), "leaks") for items in _seeded_blocks(docs, benchmark, least)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    kept = docs
-    for items in _seeded_blocks(docs, benchmark, least):
 
-        def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+    def clean(rows: DataFrame, items: Items) -> DataFrame:
+        def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
                 keep[[c[0] for c in items.copies(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))
 
-        kept = kept.mapInArrow(clean, docs.schema)
+        return rows.mapInArrow(without_copies, docs.schema)
+
+    kept = docs
+    for items in _seeded_blocks(docs, benchmark, least):
+        # what earlier blocks left is written first, so that no task holds more than one block
+        kept = clean(docs if kept is docs else stored(kept, "without-leaks"), items)
     return kept

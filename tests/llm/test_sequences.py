@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rankforge.llm.chat import canonical_turns, chat_digests, escape, format_chats, unescape
+from rankforge.llm import contamination
 from rankforge.llm.contamination import align, find_leaks, without_leaks
 from rankforge.llm.packing import binary_pieces, pack
 
@@ -133,6 +134,14 @@ def test_whole_and_edited_copies_are_found_in_place(leaks, odd_documents, no_doc
     assert find_leaks(no_documents, benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_benchmark_of_several_blocks_gives_the_same_result(leaks, monkeypatch):
+    docs, benchmark, _ = leaks
+    found, kept = ({tuple(r) for r in f(docs, benchmark).collect()} for f in (find_leaks, without_leaks))
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 100)
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == found
+    assert {tuple(r) for r in without_leaks(docs, benchmark).collect()} == kept
+
+
 def test_copies_with_every_sixth_word_changed_are_found(spark):
     """Invented items, of which one document holds a whole copy and others edited ones."""
     items = [[f"w{n}x{k}" for k in range(n)] for n in (15, 30, 60)]
