@@ -140,19 +140,23 @@ def signal_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_scores(long, "model", None, K, round_digits=None)
 
 
-def full_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """BM25 baseline against the stored ltr_main ensemble on the test split, with lift."""
-    feats = test_features(spark, folder)
+def score_both_rankers(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:
+    """(model, query_id, doc_id, relevance, score) of whole queries' clean pairs by BM25 and by ltr_main."""
+    model = train_model(spark, folder)
     ens = ensembles_from_nodes(read_table(spark, folder, "ranker_nodes"))
-    ltr = score_models(feats, {"LambdaMART": ens["ltr_main"]}, KEY + ["relevance"])
-    test = split_pairs(spark, folder, "test")
+    ltr = score_models(model.transform(pairs), {"LambdaMART": ens["ltr_main"]}, KEY + ["relevance"])
     bm25 = (
-        BM25Baseline(train_model(spark, folder).stats).predict_scores(test)
-        .join(test.select(*KEY, "relevance"), KEY)
+        BM25Baseline(model.stats).predict_scores(pairs)
+        .join(pairs.select(*KEY, "relevance"), KEY)
         .select(F.lit("BM25 Baseline").alias("model"), *KEY, "relevance",
                 F.col("bm25_score").alias("score"))
     )
-    both = bm25.unionByName(ltr.select("model", *KEY, "relevance", "score"))
+    return bm25.unionByName(ltr.select("model", *KEY, "relevance", "score"))
+
+
+def full_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """BM25 baseline against the stored ltr_main ensemble on the test split, with lift."""
+    both = score_both_rankers(spark, folder, split_pairs(spark, folder, "test"))
     return with_lift(evaluate_scores(both, "model", None, K), "BM25 Baseline")
 
 
