@@ -77,7 +77,9 @@ live AS (WITH {CANDIDATE_MATRIX_CTE} SELECT * FROM cand_matrix),
 taken AS (WITH RECURSIVE {tree_walk_cte("live", SERVING_FILTER).lstrip()} {_STEPS}),
 results AS ({RERANK_TOP_K_SQL}),
 model AS (SELECT * FROM ranker_nodes WHERE {SERVING_FILTER}),
-outputs AS (SELECT p.tree, p.query_id, p.doc_id, n.value FROM passed p JOIN model n USING (tree, node) WHERE n.feature IS NULL),
+outputs AS (
+  SELECT p.tree, p.query_id, p.doc_id, coalesce(sum(n.value), 0) AS value
+  FROM passed p LEFT JOIN model n ON n.tree = p.tree AND n.node = p.node AND n.feature IS NULL GROUP BY ALL),
 means AS (SELECT tree, node, avg(value) AS mean FROM passed JOIN outputs USING (tree, query_id, doc_id) GROUP BY tree, node),
 known AS (
   SELECT n.tree, n.node, n."left", n."right", CASE WHEN n.feature IS NULL THEN coalesce(n.value, 0) ELSE m.mean END AS mean
@@ -87,13 +89,16 @@ spread AS (
   UNION ALL
   SELECT s.tree, s.top, unnest([k."left", k."right"]), s.weight / 2 FROM spread s JOIN known k USING (tree, node) WHERE k.mean IS NULL),
 expected AS (SELECT s.tree, s.top AS node, coalesce(sum(s.weight * k.mean), 0) AS e FROM spread s JOIN known k USING (tree, node) GROUP BY ALL),
+long_live AS (UNPIVOT live {_LONG}),
 added AS (
-  SELECT t.query_id, t.doc_id, p.feature, sum(c.e - e.e) AS credit
-  FROM taken t JOIN model p ON p.tree = t.tree AND t.node IN (p."left", p."right")
-  JOIN expected c ON c.tree = t.tree AND c.node = t.node JOIN expected e ON e.tree = p.tree AND e.node = p.node GROUP BY ALL)
+  SELECT t.query_id, t.doc_id, p.feature, sum(coalesce(c.e, 0) - e.e) AS credit
+  FROM taken t JOIN model p ON p.tree = t.tree AND p.node = t.node AND p.feature IS NOT NULL
+  JOIN long_live l ON l.query_id = t.query_id AND l.doc_id = t.doc_id AND l.feature = p.feature
+  LEFT JOIN expected c ON c.tree = t.tree AND c.node = CASE WHEN l.v::DOUBLE <= p.threshold THEN p."left" ELSE p."right" END
+  JOIN expected e ON e.tree = p.tree AND e.node = p.node GROUP BY ALL)
 SELECT r.request_id, r.position, l.feature, l.v AS value, round(coalesce(a.credit, 0), 9) AS contribution,
        round((SELECT sum(e) FROM expected WHERE node = 0), 9) AS base
-FROM results r JOIN (UNPIVOT live {_LONG}) l ON l.query_id = r.request_id AND l.doc_id = CAST(r.position AS VARCHAR)
+FROM results r JOIN long_live l ON l.query_id = r.request_id AND l.doc_id = CAST(r.position AS VARCHAR)
 LEFT JOIN added a ON a.query_id = l.query_id AND a.doc_id = l.doc_id AND a.feature = l.feature"""
 
 # The levels are the edges of the lower convex hull of (pairs, hits) counted up to each score.
