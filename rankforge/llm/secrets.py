@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankforge.llm.arrays import running_totals
 from rankforge.llm.scratch import stored
 
 #: Kinds in the order in which spans at one place are listed.
@@ -92,16 +93,20 @@ def _matches(text: str, pattern: str, kind: str, group: int = 0) -> Column:
     gaps, found = (F.regexp_extract_all(text, F.lit(split), F.lit(g)) for g in (1, 2))
     tokens = F.regexp_extract_all(text, F.lit(split), F.lit(2 + group))
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,token:string>>")
-    parts = F.arrays_zip(gaps.alias("gap"), found.alias("match"), tokens.alias("token"))
+    parts = F.transform(
+        F.arrays_zip(gaps.alias("gap"), found.alias("match"), tokens.alias("token")),
+        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("length"), p["token"].alias("token")),
+    )
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["token"].alias("token"))
-        return F.struct(end.alias("at"), F.when(F.length(part["match"]) > 0, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def spans(parts: Column) -> Column:
+        ends = running_totals(F.transform(parts, lambda p: (p["gap"] + p["length"]).cast("bigint")))
+        placed = F.zip_with(
+            parts, ends, lambda p, end: F.struct(F.lit(kind).alias("kind"), (end - p["length"]).alias("start"), end.alias("end"), p["token"].alias("token"))
+        )
+        return F.filter(placed, lambda s: s["end"] > s["start"])
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.col(text).rlike(pattern), walked).otherwise(empty)
+    # an array of one element binds the parts once
+    return F.when(F.col(text).rlike(pattern), F.element_at(F.transform(F.array(parts), spans), 1)).otherwise(empty)
 
 
 def in_order(spans: Column) -> Column:
@@ -177,8 +182,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     assigned = F.filter(_matches("text", ASSIGNMENT, "assign", group=1), lambda s: F.length(s["token"]) >= 6)
     base = F.concat(assigned, *(_matches("text", PATTERNS[k], k) for k in ("access", "hex")))
-    found = texts.select("doc_id", base.alias("base"), _matches("text", PATTERNS["random"], "random").alias("candidates"))
-    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
+    found = texts.select("doc_id", base.alias("base"), assigned.alias("assigned"), _matches("text", PATTERNS["random"], "random").alias("candidates"))
+    # access keys and hex runs lie whole within a candidate, so its text tells of them
+    other = F.filter("candidates", lambda c: ~(c["token"].rlike(PATTERNS["access"]) | c["token"].rlike(PATTERNS["hex"])))
+    free = F.filter(other, lambda c: ~F.exists("assigned", lambda a: (a["start"] < c["end"]) & (a["end"] > c["start"])))
     tested = F.filter(F.transform(free, _tested), lambda c: c["stratum"].isNotNull())
     found = stored(found.select("doc_id", in_order(F.col("base")).alias("base"), tested.alias("tested")), "secrets")
     dismissed = dismissal_steps(found.select(F.explode("tested").alias("c")).select("c.stratum", "c.step"))
