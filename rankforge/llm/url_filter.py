@@ -23,8 +23,8 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-#: Words that mark a host as advertising, gambling or spam, for labelling URLs to learn from.
-UNWANTED_HOST_WORDS = ("ads", "bets", "casino", "pills", "spam")
+#: Words that mark a host as advertising, adult, gambling or spam, for labelling URLs to learn from.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 SAMPLE_ROWS = 50_000
 
 
