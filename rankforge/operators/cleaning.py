@@ -6,9 +6,11 @@ rejects every row of a (query_id, doc_id) key that still has two different
 judgments, because nothing says which one is current. What survives has one
 row per key and is the input of every other job.
 
-Plan: one aggregation collapses repeats (with a map-side partial step, so a
-huge group of copies never lands in one task), then one exchange on the pair
-key counts the valid judgments per key. No driver-side work.
+Plan: a count per pair key, which moves keys but no texts, finds the keys that
+came more than once. All other rows are judged where they lie. Only the rows of
+repeated keys are moved: one aggregation collapses repeats (with a map-side
+partial step, so a huge group of copies never lands in one task), then one
+exchange on the pair key counts the valid judgments per key.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankforge.schema import PAIR_DOUBLES, PAIR_NAMES
-from rankforge.session import scratch_path
+from rankforge.session import materialize, release_at_exit, scratch_path
 from rankforge.sources.outputs import publish
 
 
@@ -43,9 +45,9 @@ def valid_grade(col: Column | str = "relevance") -> Column:
     return col.isNotNull() & col.between(MIN_GRADE, MAX_GRADE)
 
 
-def tag_pairs(raw: DataFrame) -> DataFrame:
-    """Distinct input rows with an ``outcome`` column: clean, bad_grade or conflict."""
-    rows = nan_to_null(raw.select(*PAIR_NAMES)).distinct()
+def _tag_repeated(rows: DataFrame) -> DataFrame:
+    """Distinct rows with their ``outcome``, where keys may come more than once."""
+    rows = rows.distinct()
     valid = valid_grade()
     n_valid = F.sum(valid.cast("int")).over(Window.partitionBy(*KEY))
     outcome = (
@@ -56,6 +58,23 @@ def tag_pairs(raw: DataFrame) -> DataFrame:
     return rows.withColumn("outcome", outcome)
 
 
+def tag_pairs(raw: DataFrame) -> DataFrame:
+    """Distinct input rows with an ``outcome`` column: clean, bad_grade or conflict.
+
+    Repeated keys are told by a short hash, written to the shared checkpoint folder so that Spark knows
+    how few they are before it joins. A single row that shares a hash with them is judged along with them.
+    """
+    rows = nan_to_null(raw.select(*PAIR_NAMES))
+    key_hash = F.hash(*KEY).alias("_key")
+    repeated = raw.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key_hash).distinct()
+    repeated, path = materialize(repeated, "repeated-keys")
+    release_at_exit(raw.sparkSession, path)
+    hashed = rows.select("*", key_hash)
+    single = hashed.join(repeated, "_key", "left_anti").select(*PAIR_NAMES)
+    single = single.withColumn("outcome", F.when(valid_grade(), F.lit("clean")).otherwise(F.lit("bad_grade")))
+    return single.unionByName(_tag_repeated(hashed.join(repeated, "_key", "left_semi").select(*PAIR_NAMES)))
+
+
 def clean_pairs(raw: DataFrame) -> DataFrame:
     """The clean pair table: one row per surviving key, all 19 columns unchanged."""
     return tag_pairs(raw).where(F.col("outcome") == "clean").select(*PAIR_NAMES)

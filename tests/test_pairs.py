@@ -71,3 +71,25 @@ def test_a_delivery_is_judged_by_its_first_chunks(spark, small_dir, tmp_path):
     for most, rows in ((1, chunks[0]), (2, pairs), (None, pairs)):
         assert pair_jobs.quarantine_pairs(spark, str(tmp_path), most).count() == cleaning.quarantine_pairs(rows).count()
     assert pair_jobs.quarantine_pairs(spark, str(tmp_path), 0).count() == 0
+
+
+def test_cleaning_moves_only_repeated_keys(spark, small_dir):
+    """Rows of keys that came once are judged where they lie."""
+    from rankforge.operators import cleaning
+
+    plan = cleaning.clean_pairs(pair_jobs.raw_pairs(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    single = next(line for line in plan.splitlines() if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in single
+
+
+def test_repeated_keys_are_judged_together(spark, small_dir):
+    """Keys without an id too: an exact repeat stays once, differing grades are a conflict."""
+    from rankforge.operators import cleaning
+
+    one = pair_jobs.raw_pairs(spark, small_dir).where("relevance = 2").limit(1)
+    keys = [("a", "x", 1), ("a", "x", 1), ("a", "y", 1), ("a", "y", 2), (None, "z", 3), (None, "z", 4), (None, None, 0), (None, None, 0), ("b", "x", 9)]
+    made = spark.createDataFrame(keys, "query_id string, doc_id string, relevance int")
+    rows = made.join(one.drop("query_id", "doc_id", "relevance")).select(one.columns)
+    found = sorted((str(r.query_id), str(r.doc_id), r.relevance, r.outcome) for r in cleaning.tag_pairs(rows).collect())
+    assert found == [("None", "None", 0, "clean"), ("None", "z", 3, "conflict"), ("None", "z", 4, "conflict"), ("a", "x", 1, "clean"),
+                     ("a", "y", 1, "conflict"), ("a", "y", 2, "conflict"), ("b", "x", 9, "bad_grade")]
