@@ -29,6 +29,7 @@ from rankforge.functions import signals as S
 from rankforge.functions.text import bigrams, full_text, term_frequency, tokens
 from rankforge.operators.corpus import CorpusStats
 from rankforge.schema import ALL_FEATURES, BM25_FEATURES, SIGNAL_FEATURES
+from rankforge.session import materialize, release_at_exit
 
 KEY = ["query_id", "doc_id"]
 TEXT_KEY = ["_h1", "_h2"]
@@ -72,26 +73,34 @@ def query_table(queries: DataFrame, stats: CorpusStats) -> DataFrame:
     return out.withColumn("_qnorm", F.sqrt(sq))
 
 
+def term_counts(toks: Column) -> Column:
+    """Each distinct token of an array once, with how often it occurs: structs (term, n) in order of the terms."""
+    def starts(t: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(t) - 1), lambda i: (i == 0) | (F.get(t, i) != F.get(t, i - 1)))
+        return F.struct(t.alias("t"), first.alias("at"))
+
+    def runs(x: Column) -> Column:
+        return F.transform(x["at"], lambda at, k: F.struct(
+            F.get(x["t"], at).alias("term"), (F.coalesce(F.get(x["at"], k + 1), F.size(x["t"])) - at).alias("n")))
+
+    # what a lambda is given is computed once, however often the lambda uses it
+    filled = F.filter(F.array(F.sort_array(toks)), lambda t: F.size(t) > 0)
+    return F.flatten(F.transform(F.transform(filled, starts), runs))
+
+
 def document_norms(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
     """TF-IDF norm of each distinct full text, keyed by its content hash.
 
-    Repeated texts collapse map-side before the shuffle, so a text copied
-    into many rows costs one row per input partition.
+    Terms are counted within each row, and Spark adds up a row's weights before the shuffle, so that a text
+    costs one short row there. Copies of a text add the same sum each, and are counted to divide by.
     """
-    docs = (
-        pairs.select(*text_key(), "doc_title", "doc_body")
-        .dropDuplicates(TEXT_KEY)
-        .select(*TEXT_KEY, F.concat(tokens("doc_title"), tokens("doc_body")).alias("_ft"))
-    )
-    counts = (
-        docs.select(*TEXT_KEY, F.size("_ft").alias("_n"), F.explode("_ft").alias("term"))
-        .groupBy(*TEXT_KEY, "_n", "term").agg(F.count(F.lit(1)).alias("_c"))
-    )
+    docs = pairs.select(*text_key(), F.concat(tokens("doc_title"), tokens("doc_body")).alias("_ft"))
+    counts = docs.select(*TEXT_KEY, F.size("_ft").alias("_n"), F.posexplode(term_counts(F.col("_ft"))).alias("_place", "_c"))
+    counts = counts.select(*TEXT_KEY, "_n", "_place", F.col("_c.term").alias("term"), F.col("_c.n").alias("_c"))
     idf = stats.idf_table().select("term", "tfidf_idf")
     counts = counts.join(idf, "term", "left")
-    n = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(1)).cast("double")
-    w = F.col("_c").cast("double") / n * F.coalesce("tfidf_idf", F.lit(1.0))
-    return counts.groupBy(*TEXT_KEY).agg(F.sqrt(F.sum(w * w)).alias("_dnorm"))
+    w = F.col("_c").cast("double") / F.col("_n") * F.coalesce("tfidf_idf", F.lit(1.0))
+    return counts.groupBy(*TEXT_KEY).agg(F.sqrt(F.sum(w * w) / F.count_if(F.col("_place") == 0)).alias("_dnorm"))
 
 
 def _bm25(tf_arr: Column, idf_field: str, tf_expr, dl: Column, avgdl: float, k1: float, b: float) -> Column:
@@ -189,8 +198,19 @@ def query_max_dwell(pairs: DataFrame, group_col: str = "query_id") -> DataFrame:
     return pairs.groupBy(group_col).agg(F.max("dwell_time_sec").alias("_max_dwell"))
 
 
+def stored_lookup(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared checkpoint folder until the session ends.
+
+    Spark then knows its size before a join and leaves the other side, with its long texts, where it is if
+    the table is small.
+    """
+    table, path = materialize(table, name)
+    release_at_exit(table.sparkSession, path)
+    return table
+
+
 def _with_query_info(pairs: DataFrame, stats: CorpusStats) -> DataFrame:
-    qtab = query_table(pairs, stats)
+    qtab = stored_lookup(query_table(pairs, stats), "queries")
     base = pairs.join(qtab, "query", "left")
     base = base.withColumns({
         "_qterms": F.coalesce("_qterms", F.array().cast(qtab.schema["_qterms"].dataType)),
@@ -239,7 +259,7 @@ def raw_features(pairs: DataFrame, stats: CorpusStats, group_col: str = "query_i
         "avg_position", "clicks", "impressions",
         "log_doc_len", "years_exp_norm", "bullet_density", "skill_count",
     )
-    feats = feats.join(query_max_dwell(pairs, group_col), group_col, "left")
+    feats = feats.join(stored_lookup(query_max_dwell(pairs, group_col), "longest-dwell"), group_col, "left")
     feats = signal_columns(feats)
     feats = feats.join(document_norms(pairs, stats), TEXT_KEY, "left")
     feats = feats.withColumn("tfidf_cosine", _cosine())

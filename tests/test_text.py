@@ -1,9 +1,12 @@
 """Corpus statistics, BM25 and text-match jobs against their DuckDB reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from rankforge.operators.features import document_norms, term_counts
 from rankforge.plans import text_jobs
+from rankforge.plans.common import all_pairs_model, clean
 
 CASES = [
     ("corpus_stats", text_jobs.CORPUS_STATS_SQL),
@@ -29,3 +32,17 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, small_dir, name, sql):
     assert_same_rows(getattr(text_jobs, name)(spark, small_dir), duck.execute(sql).fetchall())
+
+
+def test_terms_are_counted_within_a_row(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["x"],)], "t array<string>").select(term_counts(F.col("t")).alias("c"))
+    assert [[tuple(c) for c in r.c] for r in rows.collect()] == [[("a", 1), ("b", 2)], [], [("x", 1)]]
+
+
+def test_document_norms_move_no_texts(spark, small_dir):
+    """One shuffle, of sums by text; copies of a text leave its norm as it is."""
+    pairs, stats = clean(spark, small_dir), all_pairs_model(spark, small_dir).stats
+    norms = document_norms(pairs, stats)
+    assert norms._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    once, thrice = (dict(((r._h1, r._h2), r._dnorm) for r in document_norms(p, stats).collect()) for p in (pairs, pairs.union(pairs).union(pairs)))
+    assert once.keys() == thrice.keys() and all(thrice[k] == pytest.approx(v, rel=1e-12) for k, v in once.items())
