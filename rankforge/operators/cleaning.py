@@ -71,6 +71,8 @@ def tag_pairs(raw: DataFrame) -> DataFrame:
     release_at_exit(raw.sparkSession, path)
     hashed = rows.select("*", key_hash)
     single = hashed.join(repeated, "_key", "left_anti").select(*PAIR_NAMES)
+    # grouping makes -0.0 the 0.0 that it equals; single rows follow suit
+    single = single.withColumns({c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in PAIR_DOUBLES})
     single = single.withColumn("outcome", F.when(valid_grade(), F.lit("clean")).otherwise(F.lit("bad_grade")))
     return single.unionByName(_tag_repeated(hashed.join(repeated, "_key", "left_semi").select(*PAIR_NAMES)))
 

@@ -93,3 +93,15 @@ def test_repeated_keys_are_judged_together(spark, small_dir):
     found = sorted((str(r.query_id), str(r.doc_id), r.relevance, r.outcome) for r in cleaning.tag_pairs(rows).collect())
     assert found == [("None", "None", 0, "clean"), ("None", "z", 3, "conflict"), ("None", "z", 4, "conflict"), ("a", "x", 1, "clean"),
                      ("a", "y", 1, "conflict"), ("a", "y", 2, "conflict"), ("b", "x", 9, "bad_grade")]
+
+
+def test_negative_zero_becomes_zero(spark, small_dir):
+    """In single rows as in repeated ones, which grouping normalizes."""
+    from pyspark.sql import functions as F
+
+    from rankforge.operators import cleaning
+
+    one = pair_jobs.raw_pairs(spark, small_dir).where("relevance = 2").limit(1).withColumn("ctr", F.lit(-0.0))
+    two = one.withColumn("doc_id", F.lit("again"))
+    found = cleaning.clean_pairs(one.union(two).union(two)).select(F.col("ctr").cast("string")).collect()
+    assert [r.ctr for r in found] == ["0.0", "0.0"]
