@@ -1,4 +1,4 @@
-"""Toxicity classifier: a small convolutional network over hashed word embeddings, trained in numpy.
+"""Toxicity classifier: a small convolutional network over hashed word embeddings, trained on all labelled documents.
 
 A word's vector is the sum of the vectors of its whole form and of a few prefixes, so unseen forms of
 a known stem still count. Filters of several widths slide over the words, and the largest answer of
@@ -8,7 +8,8 @@ the text itself, moves the score so that 0.5 is the cut for every language.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.samples import labelled_sample
+from rankforge.llm.scratch import stored
 from rankforge.llm.wordhash import Words, text_chunks
 
 BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 6
 PREFIXES = (4, 5, 6, None)
-SAMPLE_ROWS_PER_CLASS = 3000
+#: A task learns from about so many documents, this often each time; then the tasks' models are averaged.
+ROWS_PER_TASK, PASSES, ROUNDS = 10_000, 2, 3
+#: A row of the model's matrix has one value for each embedding dimension.
+CHANGES = [f"change{k}" for k in range(DIMENSIONS)]
 #: Common function words by language, to choose a threshold; texts without any use the last one.
 FUNCTION_WORDS = {
     "en": "the of and to in is that for with was",
@@ -60,6 +64,18 @@ class ToxicityModel:
     bias: float
     thresholds: np.ndarray
 
+    def matrix(self) -> np.ndarray:
+        """All weights but the thresholds in rows of ``DIMENSIONS`` values: the embedding, then the rest, filled up with zeros."""
+        rest = np.concatenate([*(bank.ravel() for bank in self.filters), self.shifts, self.weights, [self.bias]])
+        return np.concatenate([self.embedding, np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)]).astype(np.float32)
+
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> ToxicityModel:
+        sizes = [*(w * DIMENSIONS * FILTERS for w in WIDTHS), *2 * [len(WIDTHS) * FILTERS], 1]
+        *banks, shifts, weights, bias, _ = (part.copy() for part in np.split(matrix[BUCKETS:].ravel(), np.cumsum(sizes)))
+        banks = [bank.reshape(w, DIMENSIONS, FILTERS) for bank, w in zip(banks, WIDTHS)]
+        return cls(matrix[:BUCKETS].copy(), banks, shifts, weights, float(bias[0]), np.zeros(len(FUNCTION_WORDS)))
+
     def answers(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Word vectors, and each width's filter answers at every word; words past a text's end are zero."""
         vectors = self.embedding[features[:, 0]]
@@ -90,16 +106,88 @@ class ToxicityModel:
         return np.concatenate(parts)
 
 
-def fit_network(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.02, batch: int = 32) -> ToxicityModel:
-    """Train on the hashed words of each document by gradient steps on the logistic loss (Adam).
+class Learner:
+    """Trains a model in place by gradient steps on the logistic loss (Adam)."""
+
+    def __init__(self, model: ToxicityModel, rate: float = 0.02, batch: int = 32):
+        self.model, self.rate, self.batch = model, rate, batch
+        self.rng = np.random.default_rng(7)
+        self.moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.step = 0
+
+    def _adam(self, name: str, slope: np.ndarray) -> np.ndarray:
+        first, second = self.moments.get(name, (0 * slope, 0 * slope))
+        self.moments[name] = first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
+        return self.rate * (first / (1 - 0.9**self.step)) / (np.sqrt(second / (1 - 0.99**self.step)) + 1e-6)
+
+    def learn(self, documents: list[np.ndarray], labels: np.ndarray, passes: int = 1) -> None:
+        """Take steps on the hashed words of each document."""
+        model, count = self.model, len(self.model.weights)
+        usable = np.array([k for k, d in enumerate(documents) if len(d)], np.int64)
+        for _ in range(passes):
+            for rows in np.array_split(self.rng.permutation(usable), max(1, len(usable) // self.batch)):
+                if not len(rows):
+                    continue
+                self.step += 1
+                features = np.concatenate([documents[k] for k in rows])
+                offsets = np.concatenate([[0], np.cumsum([len(documents[k]) for k in rows])])
+                vectors, answers = model.answers(features, offsets)
+                joined = np.concatenate(answers, axis=1)
+                top = np.stack([joined[a:b].argmax(axis=0) + a for a, b in zip(offsets[:-1], offsets[1:])])
+                pooled = np.maximum(joined[top, np.arange(count)] + model.shifts, 0)
+                odds = pooled @ model.weights + model.bias
+                error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[rows]) / len(rows)
+                back = (error[:, None] * model.weights * (pooled > 0)).astype(np.float32)
+                last = offsets[1:]
+                for b, bank in enumerate(model.filters):
+                    slope = np.zeros_like(bank)
+                    for k in range(len(bank)):
+                        for f in range(FILTERS):
+                            at = top[:, b * FILTERS + f] + k
+                            held = at < last
+                            at, weight = at[held], back[held, b * FILTERS + f][:, None]
+                            slope[k, :, f] = (vectors[at] * weight).sum(axis=0)
+                            change = np.repeat(-10 * self.rate * weight * bank[k, :, f], len(PREFIXES), axis=0)
+                            np.add.at(model.embedding, features[at].ravel(), change)
+                    bank -= self._adam(f"bank{b}", slope).astype(np.float32)
+                model.weights -= self._adam("weights", pooled.T @ error).astype(np.float32)
+                model.shifts -= self._adam("shifts", back.sum(axis=0)).astype(np.float32)
+                model.bias -= float(self._adam("bias", np.array(error.sum())))
+
+
+def _labelled_words(batches: Iterator[pa.RecordBatch]):
+    """(each document's hashed words, labels, languages) for runs of the labelled documents in ``batches``."""
+    for batch in batches:
+        labels, done = batch.column("label").to_numpy(), 0
+        for features, offsets, language in _document_words(batch.column("text")):
+            size = len(offsets) - 1
+            yield [features[a:b] for a, b in zip(offsets[:-1], offsets[1:])], labels[done : done + size], language
+            done += size
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By feature, how many documents of each class hold it; feature -1 stands for all documents."""
+    seen = np.zeros((2, BUCKETS + 1), np.int64)
+    for documents, labels, _ in _labelled_words(batches):
+        for features, label in zip(documents, labels):
+            seen[label, np.unique(features)] += 1
+            seen[label, BUCKETS] += 1
+    found = np.flatnonzero(seen.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(np.where(found == BUCKETS, -1, found)), pa.array(seen[0, found]), pa.array(seen[1, found])], ["feature", "clean", "toxic"])
+
+
+def first_network(rows: DataFrame) -> tuple[ToxicityModel, np.ndarray]:
+    """The network before its first step, and the number of clean and toxic documents in ``rows``.
 
     The first embedding dimension starts as the feature's smoothed log-odds between the classes.
     """
+    counts = rows.mapInArrow(_count_features, "feature bigint, clean bigint, toxic bigint").groupBy("feature").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    feature, *found = (c.to_numpy() for c in counts.columns)
+    seen = np.zeros((2, BUCKETS + 1))
+    seen[:, feature] = found
+    totals = seen[:, -1]
+    share = (seen[:, :-1] + 3) / (3 + totals)[:, None]
     rng = np.random.default_rng(7)
-    seen = np.ones((2, BUCKETS)) * 3
-    for features, label in zip(documents, labels):
-        seen[int(label), np.unique(features)] += 1
-    share = seen / (3 + np.bincount(labels.astype(int), minlength=2))[:, None]
     embedding = rng.normal(0, 0.02, (BUCKETS, DIMENSIONS)).astype(np.float32)
     embedding[:, 0] = 0.25 * np.log(share[1] / share[0])
     banks = [rng.normal(0, 0.2, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
@@ -107,45 +195,35 @@ def fit_network(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 6
         bank[0, 0] += 0.5
     count = len(WIDTHS) * FILTERS
     model = ToxicityModel(embedding, banks, np.full(count, -0.5, np.float32), np.full(count, 0.3, np.float32), -2.0, np.zeros(len(FUNCTION_WORDS)))
-    usable = np.array([k for k, d in enumerate(documents) if len(d)], np.int64)
-    moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    step = 0
-
-    def adam(name: str, slope: np.ndarray) -> np.ndarray:
-        first, second = moments.get(name, (0 * slope, 0 * slope))
-        moments[name] = first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        return rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
-
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(usable), max(1, len(usable) // batch)):
-            if not len(rows):
-                continue
-            step += 1
-            features = np.concatenate([documents[k] for k in rows])
-            offsets = np.concatenate([[0], np.cumsum([len(documents[k]) for k in rows])])
-            vectors, answers = model.answers(features, offsets)
-            joined = np.concatenate(answers, axis=1)
-            top = np.stack([joined[a:b].argmax(axis=0) + a for a, b in zip(offsets[:-1], offsets[1:])])
-            pooled = np.maximum(joined[top, np.arange(count)] + model.shifts, 0)
-            odds = pooled @ model.weights + model.bias
-            error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[rows]) / len(rows)
-            back = (error[:, None] * model.weights * (pooled > 0)).astype(np.float32)
-            last = offsets[1:]
-            for b, bank in enumerate(model.filters):
-                slope = np.zeros_like(bank)
-                for k in range(len(bank)):
-                    for f in range(FILTERS):
-                        at = top[:, b * FILTERS + f] + k
-                        held = at < last
-                        at, weight = at[held], back[held, b * FILTERS + f][:, None]
-                        slope[k, :, f] = (vectors[at] * weight).sum(axis=0)
-                        change = np.repeat(-10 * rate * weight * bank[k, :, f], len(PREFIXES), axis=0)
-                        np.add.at(model.embedding, features[at].ravel(), change)
-                bank -= adam(f"bank{b}", slope).astype(np.float32)
-            model.weights -= adam("weights", pooled.T @ error).astype(np.float32)
-            model.shifts -= adam("shifts", back.sum(axis=0)).astype(np.float32)
-            model.bias -= float(adam("bias", np.array(error.sum())))
-    return model
+    return model, totals
+
+
+def _improvements(model: ToxicityModel):
+    """An Arrow function from a partition's labelled documents to what learning them changes in ``model``, as rows of its matrix."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = model.matrix()
+        learner = Learner(ToxicityModel.from_matrix(before))
+        for documents, labels, _ in _labelled_words(batches):
+            learner.learn(documents, labels.astype(float), PASSES)
+        if learner.step:
+            change = learner.model.matrix() - before
+            rows = np.flatnonzero(change.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(c) for c in change[rows].T.astype(float))], ["row", *CHANGES])
+
+    return learn
+
+
+def _cut_counts(model: ToxicityModel):
+    """An Arrow function from labelled documents to their language, label and log-odds to two decimals."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, labels, language in _labelled_words(batches):
+            offsets = np.concatenate([[0], np.cumsum([len(d) for d in documents])]).astype(np.int64)
+            odds = np.clip(model.log_odds(np.concatenate(documents), offsets), -30, 30).round(2)
+            yield pa.RecordBatch.from_arrays([pa.array(language.astype(np.int64)), pa.array(labels.astype(np.int64)), pa.array(odds.astype(float))], ["language", "label", "odds"])
+
+    return judge
 
 
 def best_threshold(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray, fallback: float) -> float:
@@ -153,7 +231,8 @@ def best_threshold(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray, fa
 
     ``weights``: how many documents each row stands for.
     """
-    if min(labels.sum(), len(labels) - labels.sum()) < 10:
+    toxic = (labels * weights).sum()
+    if min(toxic, weights.sum() - toxic) < 10:
         return fallback
     order = np.argsort(-odds, kind="stable")
     odds, hits = odds[order], (labels * weights)[order].cumsum()
@@ -163,35 +242,39 @@ def best_threshold(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray, fa
     return float((odds[k] + odds[min(k + 1, len(odds) - 1)]) / 2)
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPLE_ROWS_PER_CLASS) -> ToxicityModel:
-    """Train on at most ``rows_per_class`` documents of each class; ``labels`` has doc_id and label (1: toxic).
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> ToxicityModel:
+    """Train on every labelled document; ``labels`` has doc_id and label (1: toxic), others than 0 and 1 are left out.
 
-    A fifth of the sample is kept from the network and sets the thresholds. There each document counts for
-    as many labels of its class as the sample took one from, so the cut fits the labels' true shares,
-    however many there are. A language with under ten
-    documents of either class there uses the threshold of all languages together. With documents of
-    one class only, every text gets that class's side.
+    Each task improves the model on about ``rows_per_task`` documents, and what the tasks changed is averaged,
+    ``ROUNDS`` times. A fifth of the documents is kept from the network and sets the thresholds. A language
+    with under ten documents of either class there uses the threshold of all languages together. With
+    documents of one class only, every text gets that class's side.
     """
-    rows = labelled_sample(docs, labels, rows_per_class).toArrow()
-    documents, languages = [], []
-    for features, offsets, language in _document_words(rows.column("text")):
-        documents += [features[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        languages += language.tolist()
-    y, languages = np.array(rows.column("label").to_pylist(), np.float64), np.array(languages)
-    order = np.random.default_rng(11).permutation(len(y))
-    held, used = order[: len(y) // 5], order[len(y) // 5 :]
-    model = fit_network([documents[k] for k in used], y[used])
-    if len(np.unique(y)) < 2:
-        model.weights[:], model.bias = 0, (5.0 if len(y) and y[0] else -5.0)
-        return model
-    counts = {r.label: r["count"] for r in labels.where("doc_id is not null and label in (0, 1)").groupBy("label").count().collect()}
-    clean, toxic = (max(1.0, counts.get(value, 0) / rows_per_class) for value in (0, 1))
-    weights = np.where(y[held] == 1, toxic, clean)
-    odds = np.array([model.log_odds(documents[k], np.array([0, len(documents[k])]))[0] for k in held])
-    overall = best_threshold(odds, y[held], weights, float(np.log(clean / toxic)))
+    known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int"))
+    order = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select("text", "label", order.alias("place"))
+    tasks = max(1, math.ceil(known.count() / rows_per_task))
+    rows = stored(rows.repartition(tasks, "place").sortWithinPartitions("place", "label"), "labelled")
+    held = F.pmod(F.shiftright("place", 20), F.lit(5)) == 0
+    model, totals = first_network(rows.where(~held).select("text", "label"))
+    if not totals.all():
+        found = {r.label for r in rows.select("label").distinct().collect()}
+        if len(found) < 2:
+            model.weights[:], model.bias = 0, (5.0 if found == {1} else -5.0)
+            return model
+    used = rows.where(~held).select("text", "label")
+    for _ in range(ROUNDS):
+        changes = used.mapInArrow(_improvements(model), "row bigint, " + ", ".join(f"{c} double" for c in CHANGES))
+        row, *change = (c.to_numpy() for c in changes.groupBy("row").agg(*(F.avg(c) for c in CHANGES)).toArrow().columns)
+        matrix = model.matrix()
+        matrix[row] += np.stack(change, axis=1)
+        model = ToxicityModel.from_matrix(matrix)
+    judged = rows.where(held).select("text", "label").mapInArrow(_cut_counts(model), "language bigint, label bigint, odds double")
+    languages, y, odds, weights = (c.to_numpy() for c in judged.groupBy("language", "label", "odds").count().toArrow().columns)
+    overall = best_threshold(odds, y, weights, 0.0)
     for k in range(len(FUNCTION_WORDS)):
-        own = languages[held] == k
-        model.thresholds[k] = best_threshold(odds[own], y[held][own], weights[own], overall)
+        own = languages == k
+        model.thresholds[k] = best_threshold(odds[own], y[own], weights[own], overall)
     return model
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.jobs import quality_scores, toxicity_scores, url_verdicts
 from rankforge.llm.quality import score_quality, train_quality_model
-from rankforge.llm.toxicity import score_toxicity, train_toxicity_model
+from rankforge.llm.toxicity import first_network, score_toxicity, train_toxicity_model
 from rankforge.llm.trees import fit_trees
 from rankforge.llm.url_filter import judge_urls, label_by_host_words, train_url_model
 
@@ -42,6 +42,17 @@ def test_toxicity_cut_does_not_move_with_the_sample(spark):
         assert {r.doc_id: r.score >= 0.5 for r in score_toxicity(texts, model).collect()} == {0: True, 1: False, 2: False}
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Invented documents: each of 40 vile words stands in a few of 8,000 toxic documents only, so any part of them misses some."""
+    rows = [(k, f"vile{k % 40 if k < 400 else 40}x some words", 1) for k in range(8000)] + [(8000 + k, f"kind{k % 50}x some words", 0) for k in range(8000)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    _, totals = first_network(labelled.select("text", "label"))
+    assert totals.tolist() == [8000, 8000]
+    model = train_toxicity_model(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"))
+    texts = spark.createDataFrame([(k, f"vile{k}x some words") for k in range(41)], "doc_id bigint, text string")
+    assert all(r.score >= 0.5 for r in score_toxicity(texts, model).collect())
+
+
 def test_quality_on_unseen_labels(spark, larger_dir):
     label, predicted, _ = held_out(spark, larger_dir, quality_scores(spark, larger_dir), "quality")
     assert predicted[label == 1].mean() >= 0.9 and predicted[label == 0].mean() <= 0.2
