@@ -16,9 +16,10 @@ TOKEN_PATTERN = "[a-z0-9]+"
 # The 29 characters that separate words when counting words in a body
 # (Python's str.split() whitespace): U+0009-U+000D, U+001C-U+001F, space,
 # U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+# Printable ASCII stands first, as it needs no further look at the list.
 WORD_PATTERN = (
-    "[^\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+    "[!-~[^\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]]++"
 )
 
 

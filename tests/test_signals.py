@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows
+from rankforge.functions.text import WORD_PATTERN, word_count
 from rankforge.plans import signal_jobs
 
 CASES = [
@@ -23,3 +24,11 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, small_dir, name, sql):
     assert_same_rows(getattr(signal_jobs, name)(spark, small_dir), duck.execute(sql).fetchall())
+
+
+def test_words_are_counted_as_python_splits_them(spark):
+    """Printable ASCII must be told by the first range of the pattern, as most of a text is nothing else."""
+    blanks = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [f"a{b}b.~!{b}{b}é\u200b字{b}" for b in blanks] + ["", " ", "one"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", word_count("t").alias("n")).collect()
+    assert all(r.n == len(r.t.split()) for r in rows) and WORD_PATTERN.startswith("[!-~")
