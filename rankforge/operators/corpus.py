@@ -13,7 +13,11 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +28,9 @@ from rankforge.session import scratch_path
 K1 = 1.5
 B = 0.75
 
+#: So many terms, of a few dozen bytes each, go to every task; they make up nearly all words of a collection.
+COMMON_TERMS = 200_000
+
 VOCAB_SCHEMA = T.StructType([
     T.StructField("term", T.StringType(), True),
     T.StructField("df_title", T.LongType(), True),
@@ -89,6 +96,26 @@ def length_stats(pairs: DataFrame) -> dict:
             "avgdl_full": float(row["f"])}
 
 
+@dataclass
+class CommonTerms:
+    """Terms and their TF-IDF idf. If they are ``complete``, all other terms are unknown and weigh 1."""
+
+    terms: pa.Array
+    idf: np.ndarray
+    complete: bool
+
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        """Row, term, share of the row's tokens and idf of each distinct term in each row; the idf of a term to look up elsewhere is NaN."""
+        flat = tokens.flatten().dictionary_encode()
+        sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        width = max(1, len(flat.dictionary))
+        found, count = np.unique(np.repeat(np.arange(len(tokens)), sizes) * width + flat.indices.to_numpy(), return_counts=True)
+        row, code = np.divmod(found, width)
+        place = pc.fill_null(pc.index_in(flat.dictionary, value_set=self.terms.cast(flat.dictionary.type)), len(self.terms)).to_numpy()
+        idf = np.append(self.idf, 1.0 if self.complete else np.nan)[place]
+        return row, flat.dictionary.take(pa.array(code)), count / sizes[row], idf[code]
+
+
 @dataclass
 class CorpusStats:
     """Fitted statistics: the vocabulary table plus N and the three mean lengths."""
@@ -113,6 +140,14 @@ class CorpusStats:
             smoothed_idf(F.col("df_full"), n).alias("tfidf_idf"),
         )
 
+    @cached_property
+    def common_terms(self) -> CommonTerms:
+        """The most frequent terms with their TF-IDF idf, for use within tasks."""
+        best = self.idf_table().orderBy(F.col("df_full").desc(), "term").limit(COMMON_TERMS)
+        found = best.select("term", "tfidf_idf").toArrow().combine_chunks()
+        term, idf = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in found.columns)
+        return CommonTerms(term, idf.to_numpy(), self.n_terms <= COMMON_TERMS)
+
     def scalars(self) -> dict:
         return {"n_rows": self.n_rows, "avgdl_title": self.avgdl_title,
                 "avgdl_body": self.avgdl_body, "avgdl_full": self.avgdl_full,
@@ -154,6 +189,38 @@ class CorpusStats:
         return json.dumps({**self.scalars(), "n_terms": self.n_terms})
 
 
+def _lists(row: np.ndarray, size: int, columns: dict[str, pa.Array]) -> pa.Array:
+    """Structs of ``columns`` as one list for each of ``size`` rows; ``row`` ascends."""
+    offsets = np.searchsorted(row, np.arange(size + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def weighted_terms(common: CommonTerms):
+    """An Arrow function of a token array: its distinct terms, their share of the tokens, and their idf (null: to look up)."""
+
+    @F.arrow_udf("array<struct<term: string, share: double, idf: double>>")
+    def terms(tokens: pa.Array) -> pa.Array:
+        row, term, share, idf = common.look_up(tokens)
+        return _lists(row, len(tokens), {"term": term, "share": pa.array(share), "idf": pa.array(idf, from_pandas=True)})
+
+    return terms
+
+
+def norm_parts(common: CommonTerms):
+    """An Arrow function of a token array: the sum of its squared weights, and its terms to look up with their share."""
+
+    @F.arrow_udf("struct<known: double, rare: array<struct<term: string, share: double>>>")
+    def parts(tokens: pa.Array) -> pa.Array:
+        row, term, share, idf = common.look_up(tokens)
+        rare = np.isnan(idf)
+        known = np.bincount(row, np.where(rare, 0.0, share * idf) ** 2, len(tokens))
+        at = np.flatnonzero(rare)
+        lists = _lists(row[at], len(tokens), {"term": term.take(pa.array(at)), "share": pa.array(share[at])})
+        return pa.StructArray.from_arrays([pa.array(known), lists], ["known", "rare"])
+
+    return parts
+
+
 def fit_corpus(pairs: DataFrame, materialize: bool = True) -> CorpusStats:
     """Fit the statistics on ``pairs``.
 

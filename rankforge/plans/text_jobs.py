@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.text import tokens
-from rankforge.operators.corpus import CorpusStats, fit_corpus
+from rankforge.operators.corpus import CorpusStats, fit_corpus, weighted_terms
 from rankforge.operators.features import KEY, text_match_features
 from rankforge.operators.ranking import rank_within_groups
 from rankforge.plans.common import all_pairs_model, clean, split_pairs, train_model
@@ -118,26 +120,21 @@ def bm25_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse TF-IDF vectors of every clean pair's query and full text (all-pairs idf)."""
     stats = all_pairs_model(spark, folder).stats
-    pairs = clean(spark, folder)
-    idf = stats.idf_table().select("term", "tfidf_idf")
-    toks = pairs.select(
-        *KEY,
-        F.array(
-            F.struct(F.lit("query").alias("side"), tokens("query").alias("t")),
-            F.struct(F.lit("doc").alias("side"),
-                     F.concat(tokens("doc_title"), tokens("doc_body")).alias("t")),
-        ).alias("sides"),
-    ).select(*KEY, F.explode("sides").alias("s")).select(*KEY, "s.side", "s.t")
-    counts = (
-        toks.select(*KEY, "side", F.size("t").alias("_n"), F.explode("t").alias("term"))
-        .groupBy(*KEY, "side", "_n", "term").agg(F.count(F.lit(1)).alias("_c"))
-    )
-    counts = counts.join(idf, "term", "left")
-    n = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.lit(1)).cast("double")
-    return counts.select(
-        *KEY, "side", "term",
-        (F.col("_c").cast("double") / n * F.coalesce("tfidf_idf", F.lit(1.0))).alias("weight"),
-    )
+    terms = weighted_terms(stats.common_terms)
+    sides = {"query": tokens("query"), "doc": F.concat(tokens("doc_title"), tokens("doc_body"))}
+    listed = clean(spark, folder).select(*KEY, F.explode(F.array(*(
+        F.struct(F.lit(side).alias("side"), toks.alias("toks")) for side, toks in sides.items()))).alias("s"))
+    listed = listed.select(*KEY, "s.side", terms("s.toks").alias("terms"))
+
+    def weighed(wanted: Callable[[Column], Column]) -> DataFrame:
+        return listed.select(*KEY, "side", F.explode(F.filter("terms", wanted)).alias("t")).select(*KEY, "side", "t.*")
+
+    found = weighed(lambda t: t["idf"].isNotNull()).select(*KEY, "side", "term", (F.col("share") * F.col("idf")).alias("weight"))
+    if stats.common_terms.complete:
+        return found
+    # only rare terms are moved to the vocabulary
+    rare = weighed(lambda t: t["idf"].isNull()).join(stats.idf_table().select("term", "tfidf_idf"), "term", "left")
+    return found.unionByName(rare.select(*KEY, "side", "term", (F.col("share") * F.coalesce("tfidf_idf", F.lit(1.0))).alias("weight")))
 
 
 def _text(spark: SparkSession, folder: str, cosine: bool) -> DataFrame:

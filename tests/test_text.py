@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from rankforge.operators import corpus
 from rankforge.operators.features import document_norms, term_counts
 from rankforge.plans import text_jobs
 from rankforge.plans.common import all_pairs_model, clean
@@ -46,3 +47,43 @@ def test_document_norms_move_no_texts(spark, small_dir):
     assert norms._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     once, thrice = (dict(((r._h1, r._h2), r._dnorm) for r in document_norms(p, stats).collect()) for p in (pairs, pairs.union(pairs).union(pairs)))
     assert once.keys() == thrice.keys() and all(thrice[k] == pytest.approx(v, rel=1e-12) for k, v in once.items())
+
+
+@pytest.fixture
+def few_common_terms(monkeypatch, spark, small_dir):
+    """Most of the vocabulary counts as rare, as in a very large collection."""
+    monkeypatch.setattr(corpus, "COMMON_TERMS", 50)
+    stats = all_pairs_model(spark, small_dir).stats
+    vars(stats).pop("common_terms", None)
+    yield stats
+    vars(stats).pop("common_terms", None)
+
+
+def moved_terms(df) -> int:
+    """How many rows would meet the vocabulary in a shuffle: 0 if no term is looked up by a join."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter, (term")
+
+
+@pytest.mark.parametrize("name,sql", [("tfidf_cosine", text_jobs.TFIDF_COSINE_SQL)])
+def test_rare_terms_weigh_the_same(spark, duck, small_dir, few_common_terms, name, sql):
+    result = getattr(text_jobs, name)(spark, small_dir)
+    assert moved_terms(result) == 1
+    assert_same_rows(result, duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["tfidf_cosine"])
+def test_common_terms_are_not_moved(spark, small_dir, name):
+    assert moved_terms(getattr(text_jobs, name)(spark, small_dir)) == 0
+
+
+def test_texts_are_dropped_before_queries_are_joined(spark, small_dir):
+    """Also where the table of queries is too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = text_jobs.idf_weighted_overlap(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = plan[:plan.index("Scan parquet")]
+    assert "SortMergeJoin" in joined and "Exchange hashpartitioning(_query" in joined
+    moved = next(part for part in plan.split("Exchange hashpartitioning(_query")[1].splitlines()[1:] if "Project" in part)
+    assert "_found" in moved and not any(f" {c}#" in moved.replace("[", " ") for c in ("doc_title", "doc_body"))
