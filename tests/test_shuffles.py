@@ -2,10 +2,11 @@
 
 import pytest
 
-from rankforge.plans import model_jobs
+from rankforge.plans import audit_jobs, model_jobs
 
 JOBS = {
     "lambdamart_score": model_jobs.lambdamart_score,
+    "explain_rerank": audit_jobs.explain_rerank,
 }
 
 
