@@ -39,6 +39,17 @@ def test_ingest_resumes_and_matches_batch_cleaning(spark, small_dir):
     assert_same_rows(got_q, cleaning.quarantine_pairs(raw).collect())
 
 
+def test_waiting_files_are_taken_together(spark, small_dir):
+    src = pq.read_table(table_path(small_dir, "judged_pairs"))
+    root = Path(tempfile.mkdtemp(prefix="ingest-"))
+    (root / "landing").mkdir()
+    for k in range(4):
+        _land(src, root / "landing", f"judged_pairs_{k}.parquet", 4, k)
+    query, _ = run_ingest(spark, str(root / "landing"), str(root / "state"), str(root / "checkpoint"))
+    query.awaitTermination()
+    assert [p.name for p in (root / "state/versions").glob("batch=*")] == ["batch=0"]
+
+
 def test_rerank_stream_revises_requests_with_late_candidates(spark, small_dir):
     from rankforge.operators import rerank
     from rankforge.operators.ensemble import ensembles_from_nodes
