@@ -9,6 +9,7 @@ from conftest import assert_same_rows
 from rankforge.operators import cleaning
 from rankforge.sources.tables import read_table, table_path
 from rankforge.streaming.ingest import run_ingest
+from rankforge.streaming.rerank_stream import candidate_stream
 
 
 def _land(table, folder: Path, name: str, parts: int, start: int):
@@ -50,6 +51,17 @@ def test_waiting_files_are_taken_together(spark, small_dir):
     assert [p.name for p in (root / "state/versions").glob("batch=*")] == ["batch=0"]
 
 
+def test_waiting_candidates_are_taken_together(spark, small_dir):
+    src = pq.read_table(table_path(small_dir, "rerank_candidates"))
+    root, batches = Path(tempfile.mkdtemp(prefix="rerank-")), []
+    (root / "landing").mkdir()
+    for k in range(4):
+        _land(src, root / "landing", f"rerank_candidates_{k}.parquet", 4, k)
+    writer = candidate_stream(spark, str(root / "landing")).writeStream.foreachBatch(lambda rows, batch: batches.append(batch))
+    writer.option("checkpointLocation", str(root / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert batches == [0]
+
+
 def test_rerank_stream_revises_requests_with_late_candidates(spark, small_dir):
     from rankforge.operators import rerank
     from rankforge.operators.ensemble import ensembles_from_nodes
