@@ -64,14 +64,14 @@ def moved_terms(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter, (term")
 
 
-@pytest.mark.parametrize("name,sql", [("tfidf_cosine", text_jobs.TFIDF_COSINE_SQL)])
+@pytest.mark.parametrize("name,sql", [("tfidf_cosine", text_jobs.TFIDF_COSINE_SQL), ("tfidf_vectors", text_jobs.TFIDF_VECTORS_SQL)])
 def test_rare_terms_weigh_the_same(spark, duck, small_dir, few_common_terms, name, sql):
     result = getattr(text_jobs, name)(spark, small_dir)
     assert moved_terms(result) == 1
     assert_same_rows(result, duck.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("name", ["tfidf_cosine"])
+@pytest.mark.parametrize("name", ["tfidf_cosine", "tfidf_vectors"])
 def test_common_terms_are_not_moved(spark, small_dir, name):
     assert moved_terms(getattr(text_jobs, name)(spark, small_dir)) == 0
 
