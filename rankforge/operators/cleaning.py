@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankforge.schema import PAIR_DOUBLES, PAIR_NAMES
-from rankforge.session import materialize, release_at_exit, scratch_path
+from rankforge.session import materialize, narrow_lookup, release_at_exit, scratch_path
 from rankforge.sources.outputs import publish
 
 
@@ -32,6 +32,8 @@ MIN_GRADE = 0
 MAX_GRADE = 4
 KEY = ["query_id", "doc_id"]
 OUTCOMES = ("clean", "bad_grade", "conflict")
+#: So many hashes of repeated keys, of four bytes each, are sent to every executor.
+REPEATED_KEYS = 4_000_000
 
 
 def nan_to_null(df: DataFrame, columns: list[str] = PAIR_DOUBLES) -> DataFrame:
@@ -61,14 +63,16 @@ def _tag_repeated(rows: DataFrame) -> DataFrame:
 def tag_pairs(raw: DataFrame) -> DataFrame:
     """Distinct input rows with an ``outcome`` column: clean, bad_grade or conflict.
 
-    Repeated keys are told by a short hash, written to the shared checkpoint folder so that Spark knows
-    how few they are before it joins. A single row that shares a hash with them is judged along with them.
+    Repeated keys are told by a short hash, written to the shared checkpoint folder and sent to every
+    executor, so that the texts of all other rows stay where they are. A single row that shares a hash with
+    them is judged along with them.
     """
     rows = nan_to_null(raw.select(*PAIR_NAMES))
     key_hash = F.hash(*KEY).alias("_key")
     repeated = raw.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key_hash).distinct()
     repeated, path = materialize(repeated, "repeated-keys")
     release_at_exit(raw.sparkSession, path)
+    repeated = narrow_lookup(repeated, REPEATED_KEYS)
     hashed = rows.select("*", key_hash)
     single = hashed.join(repeated, "_key", "left_anti").select(*PAIR_NAMES)
     # grouping makes -0.0 the 0.0 that it equals; single rows follow suit

@@ -2,7 +2,9 @@
 
 import pytest
 
+from rankforge.operators.cleaning import tag_pairs
 from rankforge.plans import audit_jobs, model_jobs
+from rankforge.plans.common import raw_pairs
 
 JOBS = {
     "lambdamart_score": model_jobs.lambdamart_score,
@@ -16,3 +18,17 @@ JOBS = {
 def test_terms_of_texts_are_not_moved(spark, small_dir, name):
     plan = JOBS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftOuter, (_query" in plan and "Join LeftOuter, (term" not in plan
+
+
+@pytest.fixture
+def large_lookups(spark):
+    """Every table counts as too large for Spark to send it to all executors by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_cleaning_leaves_texts_where_they_are(spark, small_dir, large_lookups):
+    plan = tag_pairs(raw_pairs(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin [_key") == 2 and "SortMergeJoin" not in plan
