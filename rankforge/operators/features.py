@@ -28,7 +28,7 @@ from rankforge.functions import signals as S
 from rankforge.functions.text import bigrams, full_text, term_frequency, tokens
 from rankforge.operators.corpus import CorpusStats, norm_parts
 from rankforge.schema import ALL_FEATURES, BM25_FEATURES, SIGNAL_FEATURES
-from rankforge.session import materialize, release_at_exit
+from rankforge.session import materialize, narrow_lookup, release_at_exit
 
 KEY = ["query_id", "doc_id"]
 TEXT_KEY = ["_h1", "_h2"]
@@ -266,7 +266,7 @@ def raw_features(pairs: DataFrame, stats: CorpusStats, group_col: str = "query_i
     ]
     base = _with_query_info(quality_columns(pairs), stats, list(dict.fromkeys(carry + own)))
     feats = row_text_features(base, stats).select(*carry, *TEXT_KEY, "_qnorm", "_common", "_dot", *TEXT_MATCH, *(c for c in own if c not in carry))
-    feats = feats.join(stored_lookup(query_max_dwell(pairs, group_col), "longest-dwell"), group_col, "left")
+    feats = feats.join(narrow_lookup(stored_lookup(query_max_dwell(pairs, group_col), "longest-dwell")), group_col, "left")
     feats = signal_columns(feats)
     feats = feats.join(document_norms(pairs, stats), TEXT_KEY, "left")
     feats = feats.withColumn("tfidf_cosine", _cosine())

@@ -32,3 +32,8 @@ def large_lookups(spark):
 def test_cleaning_leaves_texts_where_they_are(spark, small_dir, large_lookups):
     plan = tag_pairs(raw_pairs(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin [_key") == 2 and "SortMergeJoin" not in plan
+
+
+def test_longest_dwell_times_go_to_the_rows(spark, small_dir, large_lookups):
+    plan = model_jobs.feature_transform(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [query_id" in plan
