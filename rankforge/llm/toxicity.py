@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.scratch import stored
 from rankforge.llm.wordhash import Words, text_chunks
+from rankforge.session import narrow_lookup
 
 BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 6
 PREFIXES = (4, 5, 6, None)
@@ -242,6 +243,16 @@ def best_threshold(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray, fa
     return float((odds[k] + odds[min(k + 1, len(odds) - 1)]) / 2)
 
 
+#: Up to so many labels, of a few bytes each, are sent to the documents, so that texts without a label are not moved.
+LABELS_SENT = 4_000_000
+
+
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(text, label, place) of the documents in ``known``; ``place`` puts them in a mixed order."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(narrow_lookup(known, LABELS_SENT), "doc_id").select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> ToxicityModel:
     """Train on every labelled document; ``labels`` has doc_id and label (1: toxic), others than 0 and 1 are left out.
 
@@ -251,10 +262,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_task: int
     documents of one class only, every text gets that class's side.
     """
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int"))
-    order = F.xxhash64("doc_id", "text")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select("text", "label", order.alias("place"))
     tasks = max(1, math.ceil(known.count() / rows_per_task))
-    rows = stored(rows.repartition(tasks, "place").sortWithinPartitions("place", "label"), "labelled")
+    rows = stored(labelled_texts(docs, known).repartition(tasks, "place").sortWithinPartitions("place", "label"), "labelled")
     held = F.pmod(F.shiftright("place", 20), F.lit(5)) == 0
     model, totals = first_network(rows.where(~held).select("text", "label"))
     if not totals.all():

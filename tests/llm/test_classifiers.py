@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.jobs import quality_scores, toxicity_scores, url_verdicts
 from rankforge.llm.quality import score_quality, train_quality_model
-from rankforge.llm.toxicity import first_network, score_toxicity, train_toxicity_model
+from rankforge.llm.toxicity import first_network, labelled_texts, score_toxicity, train_toxicity_model
 from rankforge.llm.trees import fit_trees
 from rankforge.llm.url_filter import judge_urls, label_by_host_words, train_url_model
 
@@ -105,3 +105,17 @@ def test_url_model_on_unseen_hosts(spark, larger_dir):
     predicted, label = np.array(rows, float).T
     assert (predicted == label).mean() >= 0.9
     assert url_verdicts(spark, larger_dir).count() == pages.count()
+
+
+def test_texts_without_a_label_are_not_moved(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(20)], "doc_id long, text string")
+    known = spark.createDataFrame([(k, k % 2) for k in range(0, 20, 4)], "doc_id long, label int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = labelled_texts(docs, known)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert {r.text for r in rows.collect()} == {f"text {k}" for k in range(0, 20, 4)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
