@@ -16,6 +16,7 @@ from rankforge.plans.signal_jobs import signals_cte
 from rankforge.plans.sql_blocks import MATRIX_SELECT, tree_walk_cte
 from rankforge.plans.text_jobs import TRAIN_FILTER, fit_cte, score_cte
 from rankforge.schema import DOC_COLUMNS, PAIR_NAMES
+from rankforge.session import materialize, release_at_exit
 from rankforge.sources.tables import read_table
 
 RETRIEVED = 100
@@ -35,6 +36,9 @@ def search_and_rerank(requests: DataFrame, pairs: DataFrame, features: FeatureMo
     signals = [F.lit(None).cast(kind).alias(name) for name, kind in DOC_COLUMNS if name not in ("doc_id", *RESUME_FIELDS)]
     candidates = found.join(docs.select("doc_id", *RESUME_FIELDS), "doc_id").select(
         F.col("query").alias("request_id"), "query", F.col("bm25_rank").alias("position"), "doc_id", *RESUME_FIELDS, *signals, "bm25_score")
+    # features take several passes over what was found
+    candidates, path = materialize(candidates, "found")
+    release_at_exit(pairs.sparkSession, path)
     scored = ensemble.score(features.transform(conform(candidates, [F.col("bm25_score")]), keep=["position", "bm25_score"]), "_ltr_score")
     best_first = Window.partitionBy("query_id").orderBy(F.round("_ltr_score", SCORE_DIGITS).desc(), "position")
     ranked = scored.withColumn("_rank", F.row_number().over(best_first)).select(

@@ -35,6 +35,16 @@ def test_search_equals_scoring_every_document(spark):
         assert_same_rows(search(queries, docs, stats, k).select("query", "doc_id", "bm25_score", "bm25_rank"), want)
 
 
+def test_common_words_do_not_pair_queries_with_documents(spark):
+    """Invented documents that all hold the word of every query: nothing is joined on words and slices of documents."""
+    docs = spark.range(300).select(F.concat(F.lit("d"), "id").alias("doc_id"), F.lit("cook").alias("doc_title"), F.concat(F.lit("w"), "id").alias("doc_body"))
+    queries = spark.range(200).select(F.concat(F.lit("cook w"), "id").alias("query"))
+    found = search(queries, docs, fit_corpus(docs), 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+    assert found.count() == 600 and found.where("bm25_rank = 1 and doc_id = replace(query, 'cook w', 'd')").count() == 200
+
+
 def test_one_row_per_document(spark, small_dir):
     from rankforge.plans.common import clean
 
