@@ -5,11 +5,9 @@ Plan shape (all lazy, left joins only, one output row per input row):
 1. Per pair row: query, title and body are tokenized once; for each distinct
    query term its frequency in title and body is counted inside the row. Then
    the texts are dropped, so whatever moves later carries numbers, not résumés.
-2. Per distinct query text: its distinct terms with counts and the four
-   idf values, and its TF-IDF norm, joined to the rows' counts. This yields the
-   three BM25 scores, exact-match fractions, IDF overlap and the cosine's dot
-   product. Spark broadcasts the table while it is below the session's
-   threshold, and beyond that splits the partitions of a query that holds many pairs.
+2. The four idf values of each query term are looked up within the row, as the terms of all queries are few enough
+   to go to every task. Only where they are too many, a table of the distinct query texts is joined instead. This yields the
+   three BM25 scores, exact-match fractions, IDF overlap and the cosine's dot product.
 3. Only the cosine's document norm needs the idf of every document term. It
    is computed once per distinct full text (keyed by two 64-bit content
    hashes), then joined back after the text columns have been dropped, so
@@ -20,6 +18,9 @@ Plan shape (all lazy, left joins only, one output row per input row):
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from rankforge.functions import signals as S
 from rankforge.functions.text import bigrams, full_text, term_frequency, tokens
 from rankforge.operators.corpus import CorpusStats, norm_parts
 from rankforge.schema import ALL_FEATURES, BM25_FEATURES, SIGNAL_FEATURES
-from rankforge.session import materialize, narrow_lookup, release_at_exit
+from rankforge.session import LOOKUP_ROWS, materialize, narrow_lookup, release_at_exit
 
 KEY = ["query_id", "doc_id"]
 TEXT_KEY = ["_h1", "_h2"]
+#: The idf values of a query term, and what a term outside the vocabulary has.
+WEIGHTS = {"idf_title": 0.0, "idf_body": 0.0, "idf_full": 0.0, "tfidf_idf": 1.0}
 
 
 def text_key(title: Column | str = "doc_title", body: Column | str = "doc_body") -> list[Column]:
@@ -63,12 +66,34 @@ def query_table(queries: DataFrame, stats: CorpusStats) -> DataFrame:
         F.coalesce("_qterms", F.array().cast(per_query.schema["_qterms"].dataType)).alias("_qterms"),
         F.size("_qt").alias("_qlen"),
     )
+    return out.withColumn("_qnorm", _query_norm())
+
+
+def _query_norm() -> Column:
+    """The TF-IDF norm of a query with ``_qterms`` and ``_qlen``."""
     qlen = F.when(F.col("_qlen") > 1, F.col("_qlen")).otherwise(F.lit(1)).cast("double")
-    sq = F.aggregate(
+    return F.sqrt(F.aggregate(
         "_qterms", F.lit(0.0),
         lambda acc, x: acc + F.pow(x["qc"].cast("double") / qlen * x["tfidf_idf"], 2.0),
-    )
-    return out.withColumn("_qnorm", F.sqrt(sq))
+    ))
+
+
+def query_term_weights(queries: DataFrame, stats: CorpusStats):
+    """An Arrow function from lists of query terms to their idf values; None if the queries have too many terms to send."""
+    terms = queries.select(F.explode(tokens("query")).alias("term")).distinct()
+    found = stats.idf_table().join(terms, "term", "left_semi").select("term", *WEIGHTS).limit(LOOKUP_ROWS + 1).toArrow().combine_chunks()
+    if len(found) > LOOKUP_ROWS:
+        return None
+    known = pa.array(found["term"].to_pylist(), pa.string())
+    values = {name: np.append(found[name].to_numpy(), other) for name, other in WEIGHTS.items()}
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in WEIGHTS)}>>")
+    def weights(terms: pa.Array) -> pa.Array:
+        place = pc.fill_null(pc.index_in(terms.flatten().cast(pa.string()), value_set=known), len(known)).to_numpy()
+        offsets = np.append(0, np.cumsum(pc.list_value_length(terms).to_numpy())).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(v[place]) for v in values.values()], list(values)))
+
+    return weights
 
 
 def term_counts(toks: Column) -> Column:
@@ -220,6 +245,12 @@ def stored_lookup(table: DataFrame, name: str) -> DataFrame:
 
 def _with_query_info(pairs: DataFrame, stats: CorpusStats, carry: list[str]) -> DataFrame:
     """The ``carry`` columns with each row's text counts and query information; the texts stay behind."""
+    weights = query_term_weights(pairs, stats)
+    if weights is not None:
+        counts = text_counts(pairs).select(*carry, *text_key(), "_found", "_dl_t", "_dl_b", "_coverage", "_qt", F.array_sort(F.array_distinct("_qt")).alias("_words"))
+        qterms = F.zip_with("_words", "_idf", lambda t, idf: F.struct(t.alias("term"), term_frequency(F.col("_qt"), t).alias("qc"), *(idf[name].alias(name) for name in WEIGHTS)))
+        counts = counts.withColumn("_idf", weights("_words")).withColumns({"_qterms": qterms, "_qlen": F.size("_qt")})
+        return counts.withColumn("_qnorm", _query_norm()).drop("_qt", "_words", "_idf")
     qtab = stored_lookup(query_table(pairs, stats), "queries")
     counts = text_counts(pairs).select(*carry, F.col("query").alias("_query"), *text_key(), "_found", "_dl_t", "_dl_b", "_coverage")
     return counts.join(qtab.withColumnRenamed("query", "_query"), "_query", "left").withColumns({

@@ -3,7 +3,7 @@
 import pytest
 
 from rankforge.operators.cleaning import tag_pairs
-from rankforge.plans import audit_jobs, model_jobs
+from rankforge.plans import audit_jobs, model_jobs, text_jobs
 from rankforge.plans.common import raw_pairs
 
 JOBS = {
@@ -17,7 +17,12 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_terms_of_texts_are_not_moved(spark, small_dir, name):
     plan = JOBS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join LeftOuter, (_query" in plan and "Join LeftOuter, (term" not in plan
+    assert "Join LeftOuter, (_query" not in plan and "Join LeftOuter, (term" not in plan
+
+
+def test_rows_stay_where_they_are_for_the_weights_of_their_query(spark, small_dir, large_lookups):
+    plan = text_jobs.idf_weighted_overlap(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from rankforge.operators import corpus
+from rankforge.operators import corpus, features
 from rankforge.operators.features import document_norms, term_counts
 from rankforge.plans import text_jobs
 from rankforge.plans.common import all_pairs_model, clean
@@ -76,8 +76,10 @@ def test_common_terms_are_not_moved(spark, small_dir, name):
     assert moved_terms(getattr(text_jobs, name)(spark, small_dir)) == 0
 
 
-def test_texts_are_dropped_before_queries_are_joined(spark, small_dir):
-    """Also where the table of queries is too large to be sent to every task."""
+def test_texts_are_dropped_before_queries_are_joined(spark, duck, small_dir, monkeypatch):
+    """Where the terms of all queries, and the table of queries too, are too large to be sent to every task."""
+    monkeypatch.setattr(features, "LOOKUP_ROWS", 1)
+    assert_same_rows(text_jobs.text_features(spark, small_dir), duck.execute(text_jobs.TEXT_FEATURES_SQL).fetchall())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         plan = text_jobs.idf_weighted_overlap(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
